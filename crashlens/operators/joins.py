@@ -74,6 +74,7 @@ def pair_counts(
     sides: Sequence[tuple[DataFrame, str | Sequence[str]]],
     key: str | Sequence[str] = "CRASH_ID",
     name: str = "pairs",
+    keys_name: str | None = None,
 ) -> DataFrame:
     """Size of the inner join of all ``sides`` on ``key``, grouped by the sides' labels.
 
@@ -81,7 +82,8 @@ def pair_counts(
     labels that the join would produce, with ``name`` holding how many joined rows carry
     it. This equals ``join(...).groupBy(labels).count()`` over the plain join but costs
     only the per-key counts. Label columns must be distinct across sides. With no labels
-    at all the result is one row, 0 when the join would be empty.
+    at all the result is one row, 0 when the join would be empty. With ``keys_name`` the
+    result also counts the distinct keys behind each combination.
     """
     if len(sides) < 2:
         raise ValueError("pair_counts needs at least two sides")
@@ -96,6 +98,7 @@ def pair_counts(
         raise ValueError("label columns must differ between sides")
     joined = reduce(lambda a, b: a.join(b, on=keys, how="inner"), counted)
     product = reduce(lambda a, b: a * b, [F.col(f"_n{i}") for i in range(len(sides))])
+    extra = [F.count(F.lit(1)).alias(keys_name)] if keys_name else []
     if labels:
-        return joined.groupBy(*labels).agg(F.sum(product).cast("long").alias(name))
-    return joined.agg(F.coalesce(F.sum(product), F.lit(0)).cast("long").alias(name))
+        return joined.groupBy(*labels).agg(F.sum(product).cast("long").alias(name), *extra)
+    return joined.agg(F.coalesce(F.sum(product), F.lit(0)).cast("long").alias(name), *extra)
