@@ -19,12 +19,13 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.plans.analyses import ANALYSES
 from crashlens.plans.variants import VARIANTS
-from crashlens.sources.csv_io import count_csv_rows, read_csv_typed, write_csv
+from crashlens.sources.csv_io import read_csv_typed, write_csv
 from crashlens.sources.locations import new_run_folder
 from crashlens.sources.tables import TABLE_NAMES, CrashTables, table_path
 
@@ -51,9 +52,12 @@ def load_extracts(
     """
     loaded = []
     for name in tables:
-        target = table_path(tables_out, name)
-        read_csv_typed(spark, extract_path(extracts, name), name).write.mode("overwrite").parquet(target)
-        loaded.append((name, spark.read.parquet(target).count()))
+        seen = Observation(f"rows_loaded_{name}")
+        typed = read_csv_typed(spark, extract_path(extracts, name), name)
+        typed.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+            table_path(tables_out, name)
+        )
+        loaded.append((name, int(seen.get["rows"])))
     return spark.createDataFrame(loaded, LOAD_SCHEMA)
 
 
@@ -61,13 +65,15 @@ def write_results(spark: SparkSession, results: Sequence[tuple[str, DataFrame]],
     """Write each named result to ``<output>/<name>`` and report the rows written.
 
     A result is a handful of rows (a count, a top-k list, one row per label), so it is
-    gathered into one part file after its own parallel computation.
+    gathered into one part file after its own parallel computation. The rows written are
+    counted by an observation on the write itself, with no second pass over the output.
     """
     written = []
     for name, df in results:
         folder = f"{output.rstrip('/')}/{name}"
-        write_csv(df.repartition(1), folder)
-        written.append((name, count_csv_rows(spark, folder)))
+        seen = Observation(f"rows_written_{name}")
+        write_csv(df.repartition(1).observe(seen, F.count(F.lit(1)).alias("rows")), folder)
+        written.append((name, int(seen.get["rows"])))
     return spark.createDataFrame(written, REPORT_SCHEMA)
 
 
