@@ -127,18 +127,16 @@ def read_table(
 ) -> DataFrame:
     """Read one crash table from ``<folder>/<name>.parquet``.
 
-    Columns are bound by name and cast to the declared types, so a file written with
-    another integer width still yields the declared schema. Passing ``columns`` keeps the
-    scan to those columns only.
+    The reader gets the declared schema, so columns bind by name and no job is spent
+    inferring a schema from file footers. Passing ``columns`` keeps the scan to those
+    columns only (Catalyst prunes unused columns in any case).
     """
     schema = schema_of(name)
     wanted = list(columns) if columns is not None else schema.fieldNames()
-    types = {f.name: f.dataType for f in schema.fields}
-    unknown = [c for c in wanted if c not in types]
+    unknown = [c for c in wanted if c not in schema.fieldNames()]
     if unknown:
         raise ValueError(f"{name} has no column(s) {unknown}")
-    df = spark.read.parquet(table_path(folder, name))
-    return df.select(*[df[c].cast(types[c]).alias(c) for c in wanted])
+    return spark.read.schema(schema).parquet(table_path(folder, name)).select(*wanted)
 
 
 class CrashTables:
