@@ -459,3 +459,82 @@ def airbag_severity_counts_from_folder(spark: SparkSession, folder: str) -> Data
 
 def repeat_vin_crashes_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     return repeat_vin_crashes(CrashTables(spark, folder).units)
+
+
+# Age ----------------------------------------------------------------------------------------
+
+# Lower bounds of the person age bands; ages above MAX_PERSON_AGE (such as the junk 999)
+# and below 0 are reported as 'invalid', a missing age as 'unknown'.
+AGE_BAND_STARTS = (0, 15, 25, 35, 45, 55, 65, 75)
+MAX_PERSON_AGE = 120
+
+
+def age_band() -> F.Column:
+    """Band of ``PRSN_AGE``: '0-14', ..., '75+', 'invalid' or 'unknown'."""
+    age = F.col("PRSN_AGE")
+    expr = F.when(age.isNull(), F.lit("unknown")).when((age < 0) | (age > MAX_PERSON_AGE), F.lit("invalid"))
+    bounds = list(AGE_BAND_STARTS) + [None]
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        label = f"{lo}-{hi - 1}" if hi is not None else f"{lo}+"
+        expr = expr.when(age < hi, F.lit(label)) if hi is not None else expr.otherwise(F.lit(label))
+    return expr
+
+
+def injury_severity_by_age_band(persons: DataFrame) -> DataFrame:
+    """Person rows and recorded deaths per age band and injury severity."""
+    return persons.groupBy(age_band().alias("age_band"), "PRSN_INJRY_SEV_ID").agg(
+        F.count(F.lit(1)).alias("person_rows"), sum_or_null("DEATH_CNT").alias("deaths")
+    )
+
+
+def _age_band_sql() -> str:
+    cases = ["WHEN PRSN_AGE IS NULL THEN 'unknown'", f"WHEN PRSN_AGE < 0 OR PRSN_AGE > {MAX_PERSON_AGE} THEN 'invalid'"]
+    starts = list(AGE_BAND_STARTS)
+    for lo, hi in zip(starts, starts[1:]):
+        cases.append(f"WHEN PRSN_AGE < {hi} THEN '{lo}-{hi - 1}'")
+    return "CASE " + " ".join(cases) + f" ELSE '{starts[-1]}+' END"
+
+
+INJURY_SEVERITY_BY_AGE_BAND_SQL = f"""
+SELECT {_age_band_sql()} AS age_band, PRSN_INJRY_SEV_ID,
+       CAST(COUNT(*) AS BIGINT) AS person_rows, CAST(SUM(DEATH_CNT) AS BIGINT) AS deaths
+FROM crash_persons GROUP BY age_band, PRSN_INJRY_SEV_ID
+"""
+
+
+# Model years outside [EARLIEST_MODEL_YEAR, report year + 1] (such as 0 and 9999) are junk.
+EARLIEST_MODEL_YEAR = 1900
+
+
+def vehicle_age() -> F.Column:
+    """Years from model year to the year of the report; NULL for junk model years."""
+    year = F.col("VEH_MOD_YEAR")
+    report_year = F.year("RPT_TS")
+    valid = (year >= EARLIEST_MODEL_YEAR) & (year <= report_year + 1)
+    return F.when(valid, report_year - year)
+
+
+def vehicle_age_profile(units: DataFrame) -> DataFrame:
+    """Unit rows, injuries and deaths per vehicle age at report (NULL: junk model year)."""
+    return units.groupBy(vehicle_age().alias("vehicle_age")).agg(
+        F.count(F.lit(1)).alias("unit_rows"),
+        sum_or_null("TOT_INJRY_CNT").alias("injuries"),
+        sum_or_null("DEATH_CNT").alias("deaths"),
+    )
+
+
+VEHICLE_AGE_PROFILE_SQL = f"""
+SELECT CASE WHEN VEH_MOD_YEAR >= {EARLIEST_MODEL_YEAR} AND VEH_MOD_YEAR <= year(RPT_TS) + 1
+            THEN CAST(year(RPT_TS) - VEH_MOD_YEAR AS INTEGER) END AS vehicle_age,
+       CAST(COUNT(*) AS BIGINT) AS unit_rows,
+       CAST(SUM(TOT_INJRY_CNT) AS BIGINT) AS injuries, CAST(SUM(DEATH_CNT) AS BIGINT) AS deaths
+FROM crash_units GROUP BY vehicle_age
+"""
+
+
+def injury_severity_by_age_band_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    return injury_severity_by_age_band(CrashTables(spark, folder).persons)
+
+
+def vehicle_age_profile_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    return vehicle_age_profile(CrashTables(spark, folder).units)

@@ -347,3 +347,46 @@ def license_condition_counts_from_folder(spark: SparkSession, folder: str) -> Da
 
 def late_reports_by_table_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     return late_reports_by_table(CrashTables(spark, folder))
+
+
+# Unlinked records --------------------------------------------------------------------------
+
+# Crash id the extracts use for records that could not be linked to a crash.
+PLACEHOLDER_CRASH_ID = 99999999
+
+
+def placeholder_crash_share(tables: CrashTables, placeholder: int = PLACEHOLDER_CRASH_ID) -> DataFrame:
+    """Per extract table: rows, rows filed under the unlinked-record placeholder crash and
+    their share. The placeholder is the hottest join and grouping key, so this sizes the
+    skew every crash-keyed job has to absorb."""
+    parts = []
+    for name in TB.TABLE_NAMES:
+        df = tables.table(name, ["CRASH_ID"])
+        parts.append(
+            df.agg(
+                F.count(F.lit(1)).alias("total_rows"),
+                count_where(F.col("CRASH_ID") == placeholder).alias("placeholder_rows"),
+            ).select(
+                F.lit(name).alias("table_name"),
+                "total_rows",
+                "placeholder_rows",
+                (F.col("placeholder_rows").cast("double") / F.col("total_rows")).alias("placeholder_share"),
+            )
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+PLACEHOLDER_CRASH_SHARE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, CAST(COUNT(*) AS BIGINT) AS total_rows,"
+    f" CAST(COUNT(*) FILTER (WHERE CRASH_ID = {PLACEHOLDER_CRASH_ID}) AS BIGINT) AS placeholder_rows,"
+    f" CAST(COUNT(*) FILTER (WHERE CRASH_ID = {PLACEHOLDER_CRASH_ID}) AS DOUBLE) / COUNT(*) AS placeholder_share"
+    f" FROM {name}"
+    for name in TB.TABLE_NAMES
+)
+
+
+def placeholder_crash_share_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    return placeholder_crash_share(CrashTables(spark, folder))
