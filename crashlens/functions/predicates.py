@@ -83,9 +83,11 @@ def first_number(c: str | Column) -> Column:
     """Integer value of the first run of ASCII digits in a label.
 
     ``'DAMAGED 2 OF 7'`` gives 2. A NULL label, a label without digits or a run too long
-    for an int gives NULL instead of failing the query.
+    for an int gives NULL instead of failing the query. A label without digits extracts
+    ``''``, which is turned into NULL before the cast: casting NULL is free, while a
+    failed cast of ``''`` costs an exception per row.
     """
-    return F.regexp_extract(col(c), "([0-9]+)", 1).try_cast("int")
+    return F.nullif(F.regexp_extract(col(c), "([0-9]+)", 1), F.lit("")).try_cast("int")
 
 
 def is_placeholder(c: str | Column) -> Column:
@@ -159,7 +161,9 @@ def is_insured() -> Column:
 
 
 def is_severe_insured_unit(threshold: int = 4) -> Column:
-    return damage_level_above(threshold) & is_insured()
+    """Insured unit damaged above ``threshold``; the cheap substring test runs first, so
+    the digit extraction only runs on insured rows."""
+    return is_insured() & damage_level_above(threshold)
 
 
 def says_no_damage() -> Column:
