@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.operators.ranking import top_k_by_count
+from crashlens.operators.ranking import top_k, top_k_by_count
 
 
 def _names(cols: str | Sequence[str]) -> list[str]:
@@ -38,16 +38,46 @@ def join_three_way(a: DataFrame, b: DataFrame, c: DataFrame, key: str | Sequence
     return join_inner(join_inner(a, b, key), c, key)
 
 
+def distinct_keys(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """One row per key value of ``df``; partial aggregation collapses hot keys per task."""
+    keys = _names(key)
+    return df.select(*keys).distinct()
+
+
 def rows_with_match(df: DataFrame, other: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Rows of ``df`` having at least one row of ``other`` with equal key (left semi-join)."""
+    """Rows of ``df`` having at least one row of ``other`` with equal key (left semi-join).
+
+    ``other`` is reduced to its distinct keys first, so a hot key on that side arrives
+    at the join as one row. Callers reduce ``df`` to counts per key and label first where
+    a hot key may hold many of its rows.
+    """
     keys = _names(key)
-    return df.join(other.select(*keys), on=keys, how="left_semi")
+    return df.join(distinct_keys(other, keys), on=keys, how="left_semi")
 
 
 def rows_without_match(df: DataFrame, other: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Rows of ``df`` having no row of ``other`` with equal key (left anti-join)."""
+    """Rows of ``df`` having no row of ``other`` with equal key (left anti-join); ``other``
+    is reduced to distinct keys first, as in :func:`rows_with_match`."""
+    keys = _names(key)
+    return df.join(distinct_keys(other, keys), on=keys, how="left_anti")
+
+
+def join_per_key_split_hot(
+    rows: DataFrame, per_key: DataFrame, key: str | Sequence[str], weight: str, hot_keys: int = 1000
+) -> DataFrame:
+    """Inner join of ``rows`` to ``per_key`` (one row per key), splitting off hot keys.
+
+    Rows whose key is among the ``hot_keys`` keys with the largest ``weight`` (a row count
+    carried by ``per_key``) meet their partner through a broadcast of those at most
+    ``hot_keys`` rows, so they are never shuffled; all other rows take an ordinary shuffle
+    join. A key holding a third of all rows thus never lands in a single task. Use it where
+    ``rows`` cannot be reduced per key before the join.
+    """
     keys = _names(key)
-    return df.join(other.select(*keys), on=keys, how="left_anti")
+    hot = top_k(per_key, keys, weight, hot_keys)
+    hot_rows = rows.join(F.broadcast(hot), on=keys, how="inner")
+    cold_rows = rows.join(F.broadcast(hot.select(*keys)), on=keys, how="left_anti").join(per_key, on=keys, how="inner")
+    return hot_rows.unionByName(cold_rows)
 
 
 def filter_top_n_members(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions import predicates as P
 from crashlens.operators.aggregates import count_where
-from crashlens.operators.joins import rows_without_match
+from crashlens.operators.joins import join_per_key_split_hot, rows_without_match
 from crashlens.operators.versions import distinct_versions, latest_versions
 from crashlens.sources import tables as TB
 from crashlens.sources.locations import new_run_folder
@@ -261,17 +261,18 @@ def late_reports_by_table(tables: CrashTables, lateness_days: int = 30) -> DataF
     """Per table: rows, and rows reported more than ``lateness_days`` after the first
     report of their crash in any of the four reported tables.
 
-    The per-crash first report is one row per crash; joining it back to the report stamps
-    is a many-to-one join whose hot keys Spark's adaptive skew handling splits.
+    Report stamps cannot be reduced per crash before they meet their crash's first
+    report, so the join routes the crashes with most rows through a bounded broadcast and
+    only the others through a shuffle (see ``join_per_key_split_hot``).
     """
     stamps = None
     for name in _REPORTED_TABLES:
         part = tables.table(name, ["CRASH_ID", "RPT_TS"]).select(F.lit(name).alias("table_name"), "CRASH_ID", "RPT_TS")
         stamps = part if stamps is None else stamps.unionByName(part)
-    first = stamps.groupBy("CRASH_ID").agg(F.min("RPT_TS").alias("_first"))
+    first = stamps.groupBy("CRASH_ID").agg(F.min("RPT_TS").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     late = F.col("RPT_TS") > F.col("_first") + F.make_dt_interval(days=F.lit(lateness_days))
     return (
-        stamps.join(first, "CRASH_ID")
+        join_per_key_split_hot(stamps, first, "CRASH_ID", "_rows")
         .groupBy("table_name")
         .agg(F.count(F.lit(1)).alias("total_rows"), count_where(late).alias("late_rows"))
     )

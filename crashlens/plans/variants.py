@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from crashlens.functions import predicates as P
 from crashlens.operators.aggregates import count_rows
-from crashlens.operators.joins import filter_top_n_members, pair_counts, rows_with_match, rows_without_match
+from crashlens.operators.joins import (
+    distinct_keys,
+    filter_top_n_members,
+    keyed_counts,
+    pair_counts,
+    rows_with_match,
+    rows_without_match,
+)
 from crashlens.operators.ranking import most_frequent_per_group, top_k, top_one
 from crashlens.plans.analyses import severe_insured_crashes
 from crashlens.sources.tables import CrashTables
@@ -29,9 +36,12 @@ _LICENSED = "('DRIVER LICENSE', 'COMMERCIAL DRIVER LIC.')"
 def fatal_no_airbag_makes_per_car(persons: DataFrame, units: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` makes of cars in crashes where a driver died without airbag deployment,
     each car row counted once however many such drivers its crash has."""
-    crashes = persons.where(P.is_killed_driver_without_airbag()).select("CRASH_ID")
-    cars = rows_with_match(units.where(P.is_car()), crashes, "CRASH_ID")
-    counts = cars.groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("car_rows"))
+    crashes = persons.where(P.is_killed_driver_without_airbag())
+    # Car rows are counted per (crash, make) before the semi-join, so a crash holding a
+    # large share of all units reaches the join as one row per make.
+    cars = keyed_counts(units.where(P.is_car()), "CRASH_ID", "VEH_MAKE_ID", name="_cars")
+    kept = rows_with_match(cars, crashes, "CRASH_ID")
+    counts = kept.groupBy("VEH_MAKE_ID").agg(F.sum("_cars").cast("long").alias("car_rows"))
     return top_k(counts, "VEH_MAKE_ID", "car_rows", k).select(F.col("VEH_MAKE_ID").alias("top_5_vehicle_makes"))
 
 
@@ -52,9 +62,12 @@ LIMIT 5
 
 def licensed_hit_and_run_vehicles(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Hit-and-run unit rows (with a body style) whose own driver holds a valid licence."""
-    hit_and_run = units.where(P.is_hit_and_run() & F.col("VEH_BODY_STYL_ID").isNotNull())
+    hit_and_run = keyed_counts(
+        units.where(P.is_hit_and_run() & F.col("VEH_BODY_STYL_ID").isNotNull()), UNIT_KEY, name="_units"
+    )
     own_driver = persons.where(P.is_licensed_driver())
-    return count_rows(rows_with_match(hit_and_run, own_driver, UNIT_KEY), "valid_license_hit_and_run_count")
+    kept = rows_with_match(hit_and_run, own_driver, UNIT_KEY)
+    return kept.agg(F.coalesce(F.sum("_units"), F.lit(0)).cast("long").alias("valid_license_hit_and_run_count"))
 
 
 LICENSED_HIT_AND_RUN_VEHICLES_SQL = f"""
@@ -72,17 +85,14 @@ WHERE VEH_HNR_FL = 'Y' AND VEH_BODY_STYL_ID IS NOT NULL
 def no_female_crashes_by_state(persons: DataFrame) -> DataFrame:
     """Per licence state: distinct crashes without any ``FEMALE`` person row.
 
-    Crashes with a female row are removed with an anti-join; the distinct crash count per
-    state is a two-level aggregate, so a crash with many rows is reduced per task first.
+    Person rows are first reduced to distinct (state, crash) pairs, so a crash with many
+    rows reaches the anti-join as one row per state; crashes with a female row are then
+    removed and the remaining pairs counted per state.
     """
-    female_crashes = persons.where(P.is_female()).select("CRASH_ID")
-    kept = rows_without_match(persons, female_crashes, "CRASH_ID")
-    return (
-        kept.select("DRVR_LIC_STATE_ID", "CRASH_ID")
-        .distinct()
-        .groupBy("DRVR_LIC_STATE_ID")
-        .agg(F.count(F.lit(1)).alias("crash_count"))
-    )
+    female_crashes = persons.where(P.is_female())
+    pairs = distinct_keys(persons, ["DRVR_LIC_STATE_ID", "CRASH_ID"])
+    kept = rows_without_match(pairs, female_crashes, "CRASH_ID")
+    return kept.groupBy("DRVR_LIC_STATE_ID").agg(F.count(F.lit(1)).alias("crash_count"))
 
 
 def top_state_no_female_crashes(persons: DataFrame) -> DataFrame:
@@ -142,9 +152,9 @@ SELECT VEH_BODY_STYL_ID, PRSN_ETHNICITY_ID FROM r WHERE rn = 1
 def alcohol_zip_codes_by_crash(persons: DataFrame, units: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` ZIP codes of the own drivers of alcohol-related cars, by distinct crashes."""
     alcohol_cars = units.where(P.is_car() & P.is_alcohol_related())
-    drivers = persons.where(P.is_driver() & F.col("DRVR_ZIP").isNotNull())
+    drivers = distinct_keys(persons.where(P.is_driver() & F.col("DRVR_ZIP").isNotNull()), UNIT_KEY + ["DRVR_ZIP"])
     own = rows_with_match(drivers, alcohol_cars, UNIT_KEY)
-    counts = own.select("DRVR_ZIP", "CRASH_ID").distinct().groupBy("DRVR_ZIP").agg(F.count(F.lit(1)).alias("crashes"))
+    counts = distinct_keys(own, ["DRVR_ZIP", "CRASH_ID"]).groupBy("DRVR_ZIP").agg(F.count(F.lit(1)).alias("crashes"))
     return top_k(counts, "DRVR_ZIP", "crashes", k).select(F.col("DRVR_ZIP").alias("top_5_zip_codes"))
 
 
@@ -203,9 +213,10 @@ def speeding_makes_by_offence(
     kept = filter_top_n_members(units, "VEH_COLOR_ID", colors, ranked_over=units)
     # At most ``states`` rows, so broadcasting the list is safe at any scale.
     kept = kept.join(F.broadcast(top_states), F.col("VEH_LIC_STATE_ID") == F.col("_state"), "left_semi")
+    kept = keyed_counts(kept, UNIT_KEY, "VEH_MAKE_ID", name="_units")
     kept = rows_with_match(kept, persons.where(P.is_licensed_driver()), UNIT_KEY)
     kept = rows_with_match(kept, charges.where(P.is_speeding_charge()), UNIT_KEY)
-    counts = kept.groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("units"))
+    counts = kept.groupBy("VEH_MAKE_ID").agg(F.sum("_units").cast("long").alias("units"))
     return top_k(counts, "VEH_MAKE_ID", "units", k).select(
         F.col("VEH_MAKE_ID").alias("top_5_vehicle_makes_driver_charged")
     )

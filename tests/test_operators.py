@@ -150,3 +150,21 @@ def test_latest_versions_laws(spark):
     assert latest.subtract(df).count() == 0
     versions = {(r.CRASH_ID, r.UNIT_NBR): r.versions for r in distinct_versions(df, ["CRASH_ID", "UNIT_NBR"]).collect()}
     assert versions == {(1, 1): 2, (1, 2): 2, (99999999, 7): 1}
+
+
+def test_join_per_key_split_hot_equals_plain_join(spark):
+    rng = random.Random(7)
+    hot = 99999999
+    rows = spark.createDataFrame(
+        [(hot if rng.random() < 0.35 else rng.randint(1, 40), rng.randint(0, 9)) for _ in range(400)],
+        "CRASH_ID long, v int",
+    )
+    per_key = rows.groupBy("CRASH_ID").agg(F.min("v").alias("_min"), F.count(F.lit(1)).alias("_rows"))
+    for hot_keys in (1, 3, 1000):
+        split = J.join_per_key_split_hot(rows, per_key, "CRASH_ID", "_rows", hot_keys=hot_keys)
+        plain = rows.join(per_key, "CRASH_ID")
+        assert normalise(spark_rows(split.select("CRASH_ID", "v", "_min", "_rows"))) == normalise(
+            spark_rows(plain.select("CRASH_ID", "v", "_min", "_rows"))
+        )
+    plan = J.join_per_key_split_hot(rows, per_key, "CRASH_ID", "_rows", hot_keys=1)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
