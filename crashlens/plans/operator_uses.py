@@ -165,20 +165,22 @@ DERIVE_COLUMN_SQL = (
 
 
 def join_inner_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Car rows joined to the one-row-per-crash count of killed drivers without airbag."""
+    """Car rows per (crash, make) joined to the count of killed drivers without airbag of
+    the same crash; both sides hold one row per key, so no crash is a hot join key."""
     t = _t(spark, folder)
     killed = J.keyed_counts(t.persons.where(P.is_killed_driver_without_airbag()), "CRASH_ID", name="killed_drivers")
-    cars = t.units.where(P.is_car()).select("CRASH_ID", "UNIT_NBR", "VEH_MAKE_ID")
+    cars = J.keyed_counts(t.units.where(P.is_car()), "CRASH_ID", "VEH_MAKE_ID", name="car_rows")
     return J.join_inner(cars, killed, "CRASH_ID")
 
 
 JOIN_INNER_SQL = """
-SELECT u.CRASH_ID, u.UNIT_NBR, u.VEH_MAKE_ID, k.killed_drivers
-FROM crash_units u
-JOIN (SELECT CRASH_ID, COUNT(*) AS killed_drivers FROM crash_persons
-      WHERE PRSN_TYPE_ID = 'DRIVER' AND PRSN_INJRY_SEV_ID = 'KILLED' AND PRSN_AIRBAG_ID = 'NOT DEPLOYED'
-      GROUP BY CRASH_ID) k USING (CRASH_ID)
-WHERE u.VEH_BODY_STYL_ID LIKE '%CAR%'
+WITH k AS (SELECT CRASH_ID, COUNT(*) AS killed_drivers FROM crash_persons
+           WHERE PRSN_TYPE_ID = 'DRIVER' AND PRSN_INJRY_SEV_ID = 'KILLED' AND PRSN_AIRBAG_ID = 'NOT DEPLOYED'
+           GROUP BY CRASH_ID),
+     c AS (SELECT CRASH_ID, VEH_MAKE_ID, COUNT(*) AS car_rows FROM crash_units
+           WHERE VEH_BODY_STYL_ID LIKE '%CAR%' GROUP BY CRASH_ID, VEH_MAKE_ID)
+SELECT CRASH_ID, VEH_MAKE_ID, CAST(car_rows AS BIGINT) AS car_rows, CAST(killed_drivers AS BIGINT) AS killed_drivers
+FROM c JOIN k USING (CRASH_ID)
 """
 
 
