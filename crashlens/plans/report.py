@@ -17,7 +17,9 @@ Input and output may also come from the Spark settings ``spark.crashlens.input``
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,26 @@ from crashlens.sources.csv_io import read_csv_typed, write_csv
 from crashlens.sources.locations import new_run_folder
 from crashlens.sources.tables import TABLE_NAMES, CrashTables, table_path
 
+# Independent jobs (one per table or result) submitted at the same time. Small jobs then
+# share the executors instead of queueing; large ones are scheduled by Spark as usual.
+PARALLEL_JOBS = 4
+
+T_ = TypeVar("T_")
+R_ = TypeVar("R_")
+
+
+def run_concurrently(fn: Callable[[T_], R_], items: Sequence[T_], parallel_jobs: int = PARALLEL_JOBS) -> list[R_]:
+    """Apply ``fn`` to every item from a small thread pool, keeping the items' order.
+
+    Each call submits its own Spark jobs; Spark schedules jobs from several threads of
+    one application side by side. The first exception is raised once all calls end.
+    """
+    if parallel_jobs <= 1 or len(items) <= 1:
+        return [fn(item) for item in items]
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        return list(pool.map(fn, items))
+
+
 LOAD_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType(), False), T.StructField("rows_loaded", T.LongType(), False)]
 )
@@ -43,38 +65,52 @@ def extract_path(folder: str, table: str) -> str:
 
 
 def load_extracts(
-    spark: SparkSession, extracts: str, tables_out: str, tables: Sequence[str] = TABLE_NAMES
+    spark: SparkSession,
+    extracts: str,
+    tables_out: str,
+    tables: Sequence[str] = TABLE_NAMES,
+    parallel_jobs: int = PARALLEL_JOBS,
 ) -> DataFrame:
     """Parse each CSV extract with its declared types and store it as a Parquet table.
 
     Returns one row per table with the number of rows stored, which equals the number of
-    data rows in its extract because no row is dropped.
+    data rows in its extract because no row is dropped. The tables load as concurrent
+    Spark jobs.
     """
-    loaded = []
-    for name in tables:
+
+    def load(name: str) -> tuple[str, int]:
         seen = Observation(f"rows_loaded_{name}")
         typed = read_csv_typed(spark, extract_path(extracts, name), name)
         typed.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
             table_path(tables_out, name)
         )
-        loaded.append((name, int(seen.get["rows"])))
-    return spark.createDataFrame(loaded, LOAD_SCHEMA)
+        return name, int(seen.get["rows"])
+
+    return spark.createDataFrame(run_concurrently(load, tables, parallel_jobs), LOAD_SCHEMA)
 
 
-def write_results(spark: SparkSession, results: Sequence[tuple[str, DataFrame]], output: str) -> DataFrame:
+def write_results(
+    spark: SparkSession,
+    results: Sequence[tuple[str, DataFrame]],
+    output: str,
+    parallel_jobs: int = PARALLEL_JOBS,
+) -> DataFrame:
     """Write each named result to ``<output>/<name>`` and report the rows written.
 
     A result is a handful of rows (a count, a top-k list, one row per label), so it is
     gathered into one part file after its own parallel computation. The rows written are
     counted by an observation on the write itself, with no second pass over the output.
+    Results are computed as concurrent Spark jobs; any failure fails the whole call.
     """
-    written = []
-    for name, df in results:
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = item
         folder = f"{output.rstrip('/')}/{name}"
         seen = Observation(f"rows_written_{name}")
         write_csv(df.repartition(1).observe(seen, F.count(F.lit(1)).alias("rows")), folder)
-        written.append((name, int(seen.get["rows"])))
-    return spark.createDataFrame(written, REPORT_SCHEMA)
+        return name, int(seen.get["rows"])
+
+    return spark.createDataFrame(run_concurrently(write, list(results), parallel_jobs), REPORT_SCHEMA)
 
 
 def _inputs(tables: CrashTables, names: Sequence[str]) -> list[DataFrame]:
