@@ -22,6 +22,17 @@ from crashlens.sources.tables import CrashTables
 UNIT_KEY = ["CRASH_ID", "UNIT_NBR"]
 
 
+def with_all_keys(spark: SparkSession, df: DataFrame, keys: list[str], expected: list[tuple], counts: list[str]) -> DataFrame:
+    """``df`` with a row for every expected key, counts 0 where ``df`` has none.
+
+    Reports that promise one row per table or column use it so that an empty table still
+    shows up. ``expected`` is the fixed list of such keys (tables, columns), not data.
+    """
+    key_rows = spark.createDataFrame(expected, ", ".join(f"{k} string" for k in keys))
+    out = F.broadcast(key_rows).join(df, on=keys, how="left")
+    return out.select(*keys, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
+
+
 # Repeats and versions ---------------------------------------------------------------------
 
 
@@ -173,7 +184,10 @@ def string_column_profile(df: DataFrame, table_name: str) -> DataFrame:
 
 def placeholder_profile(persons: DataFrame, units: DataFrame) -> DataFrame:
     """NULLs, placeholder labels and distinct values of every text column of persons and units."""
-    return string_column_profile(persons, TB.PERSONS).unionByName(string_column_profile(units, TB.UNITS))
+    profile = string_column_profile(persons, TB.PERSONS).unionByName(string_column_profile(units, TB.UNITS))
+    columns = [(t, c) for t in (TB.PERSONS, TB.UNITS) for c in TB.string_columns(t)]
+    counts = ["total_rows", "null_rows", "placeholder_rows", "distinct_values"]
+    return with_all_keys(persons.sparkSession, profile, ["table_name", "column_name"], columns, counts)
 
 
 _PLACEHOLDER_LIST = ", ".join(f"'{v}'" for v in P.PLACEHOLDER_LABELS)
@@ -271,11 +285,12 @@ def late_reports_by_table(tables: CrashTables, lateness_days: int = 30) -> DataF
         stamps = part if stamps is None else stamps.unionByName(part)
     first = stamps.groupBy("CRASH_ID").agg(F.min("RPT_TS").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     late = F.col("RPT_TS") > F.col("_first") + F.make_dt_interval(days=F.lit(lateness_days))
-    return (
+    counts = (
         join_per_key_split_hot(stamps, first, "CRASH_ID", "_rows")
         .groupBy("table_name")
         .agg(F.count(F.lit(1)).alias("total_rows"), count_where(late).alias("late_rows"))
     )
+    return with_all_keys(tables.spark, counts, ["table_name"], [(n,) for n in _REPORTED_TABLES], ["total_rows", "late_rows"])
 
 
 LATE_REPORTS_BY_TABLE_SQL = """

@@ -49,3 +49,16 @@ CASES = [
 def test_matches_sql(spark, folder, query, sql):
     path = data_folder(folder)
     assert_same_rows(query(spark, path), duck_for(path).execute(sql).fetchall())
+
+
+def test_reports_list_empty_tables(spark, scratch_dir):
+    from crashlens.sources import tables as TB
+
+    for name in TB.TABLE_NAMES:
+        TB.read_table(spark, data_folder("sf0.001"), name).limit(0).write.parquet(TB.table_path(scratch_dir, name))
+    late = {r.table_name: (r.total_rows, r.late_rows) for r in Q.late_reports_by_table_from_folder(spark, scratch_dir).collect()}
+    assert late == {t: (0, 0) for t in (TB.PERSONS, TB.UNITS, TB.CHARGES, TB.DAMAGES)}
+    profile = Q.placeholder_profile_from_folder(spark, scratch_dir).collect()
+    assert len(profile) == 21 and all(r.total_rows == 0 and r.distinct_values == 0 for r in profile)
+    repeats = Q.duplicate_row_report_from_folder(spark, scratch_dir).collect()
+    assert len(repeats) == 6 and all(r.total_rows == 0 for r in repeats)
