@@ -102,3 +102,14 @@ def test_registered_stream_jobs_read_whole_tables(spark):
     units = TB.read_table(spark, data_folder(SOURCE), TB.UNITS)
     assert sum(r.unit_rows for r in got.collect()) == units.count()
     assert analyses.two_wheeler_count(units).collect()[0][0] >= 0
+
+
+def test_command_line_job_runs_once(spark, scratch_dir):
+    from crashlens.streaming.jobs import main
+
+    files = split_table(spark, TB.UNITS, 2, f"{scratch_dir}/parts")
+    arrive(files, f"{scratch_dir}/landing")
+    main(["casualty-totals", "--source", f"{scratch_dir}/landing", "--output", f"{scratch_dir}/totals",
+          "--checkpoint", f"{scratch_dir}/ckpt"])
+    want = casualty_totals_by_state(TB.read_table(spark, data_folder(SOURCE), TB.UNITS))
+    assert normalise(spark_rows(spark.read.parquet(f"{scratch_dir}/totals"))) == normalise(spark_rows(want))
