@@ -1,9 +1,9 @@
-"""The ten safety analyses, computed exactly as the original questions were coded.
+"""The ten safety analyses, each defined by a fixed reading of its question.
 
-Each analysis is a function of DataFrames returning a DataFrame with the published output
-column. Where the original code joins tables on ``CRASH_ID`` only to count the joined
-rows, the same counts are obtained with :func:`~crashlens.operators.joins.pair_counts`,
-which never materialises the many-to-many join. Rankings use the package-wide tie rule
+Each analysis is a function of DataFrames returning a DataFrame with its published output
+column. Several analyses pair rows of two tables that share ``CRASH_ID`` and count those
+pairs; the counts are obtained with :func:`~crashlens.operators.joins.pair_counts`, which
+never materialises the many-to-many join. Rankings use the package-wide tie rule
 (measure descending, label ascending, NULL last).
 
 Each ``*_SQL`` constant states the same result in plain SQL over tables registered under
