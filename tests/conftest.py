@@ -1,23 +1,13 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the same tables."""
+"""Shared fixtures: one local Spark session and a fresh scratch folder per test."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from crashlens.sources.tables import TABLE_NAMES
-
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def data_folder(name: str) -> str:
-    """A folder of test tables under ``TEST_DATA_DIR`` (``sf0.001``, ``sf0.01``, ``odd`` ...)."""
-    return os.path.join(DATA_DIR, name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -41,13 +31,3 @@ def spark():
 def scratch_dir():
     """A fresh folder for files a test writes."""
     return tempfile.mkdtemp(prefix="run-")
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB connection with every crash table of ``folder`` registered as a view."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
-        path = os.path.join(folder, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -1,9 +1,31 @@
-"""Order-insensitive comparison of Spark and DuckDB results."""
+"""Helpers shared by the tests: test-data folders, DuckDB views and result comparison."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import os
+
+import duckdb
+
+from crashlens.sources.tables import TABLE_NAMES
+
+DATA_DIR = os.environ["TEST_DATA_DIR"]
+
+
+def data_folder(name: str) -> str:
+    """A folder of test tables under ``TEST_DATA_DIR`` (``sf0.001``, ``sf0.01``, ``odd`` ...)."""
+    return os.path.join(DATA_DIR, name)
+
+
+def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB connection with every crash table of ``folder`` registered as a view."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLE_NAMES:
+        path = os.path.join(folder, f"{name}.parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
 
 
 def _norm(v):

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import assert_same_rows
-from conftest import data_folder, duck_for
+from support import assert_same_rows, data_folder, duck_for
 from crashlens.plans import analyses as A
 
 CASES = [

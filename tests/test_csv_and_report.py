@@ -7,8 +7,7 @@ import os
 
 import pytest
 
-from compare import normalise, spark_rows
-from conftest import data_folder
+from support import data_folder, normalise, spark_rows
 from crashlens.plans.report import (
     extract_path,
     load_extracts,

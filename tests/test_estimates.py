@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_folder, duck_for
+from support import data_folder, duck_for
 from crashlens.plans import estimates as E
 
 

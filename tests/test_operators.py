@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from compare import normalise, spark_rows
+from support import normalise, spark_rows
 from crashlens.functions import predicates as P
 from crashlens.operators import aggregates as A
 from crashlens.operators import filters as FL

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_folder
+from support import data_folder
 from crashlens.plans import analyses, breakdowns, estimates, quality, variants
 
 # Jobs that write tables when called are covered by their own tests.

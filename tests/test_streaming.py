@@ -5,8 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 
-from compare import normalise, spark_rows
-from conftest import data_folder
+from support import data_folder, normalise, spark_rows
 from crashlens.plans import analyses
 from crashlens.plans.report import analysis_results
 from crashlens.plans.quality import person_latest_versions, unit_latest_versions
