@@ -538,3 +538,41 @@ def injury_severity_by_age_band_from_folder(spark: SparkSession, folder: str) ->
 
 def vehicle_age_profile_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     return vehicle_age_profile(CrashTables(spark, folder).units)
+
+
+# Licence conditions -------------------------------------------------------------------------
+
+
+def license_condition_severity(persons: DataFrame, endorsements: DataFrame, restrictions: DataFrame) -> DataFrame:
+    """Driver rows paired with their own unit's licence endorsements and restrictions, per
+    condition label and injury severity: do drivers under a condition fare differently?
+
+    Drivers and conditions meet on ``(CRASH_ID, UNIT_NBR)``; pairs are counted with
+    :func:`~crashlens.operators.joins.pair_counts`, so repeated rows multiply as in a join
+    but no pair is materialised.
+    """
+    drivers = persons.where(P.is_driver())
+    parts = []
+    for table, df, label in (
+        ("crash_endorsements", endorsements, "DRVR_LIC_ENDORS_ID"),
+        ("crash_restrictions", restrictions, "DRVR_LIC_RESTRIC_ID"),
+    ):
+        conditions = df.withColumnRenamed(label, "label")
+        pairs = pair_counts(
+            [(conditions, "label"), (drivers, "PRSN_INJRY_SEV_ID")], key=UNIT_KEY, name="driver_pairs"
+        )
+        parts.append(pairs.select(F.lit(table).alias("table_name"), "label", "PRSN_INJRY_SEV_ID", "driver_pairs"))
+    return parts[0].unionByName(parts[1])
+
+
+LICENSE_CONDITION_SEVERITY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, c.{label} AS label, p.PRSN_INJRY_SEV_ID, CAST(COUNT(*) AS BIGINT) AS driver_pairs"
+    f" FROM {table} c JOIN crash_persons p ON c.CRASH_ID = p.CRASH_ID AND c.UNIT_NBR = p.UNIT_NBR"
+    f" WHERE p.PRSN_TYPE_ID = 'DRIVER' GROUP BY c.{label}, p.PRSN_INJRY_SEV_ID"
+    for table, label in (("crash_endorsements", "DRVR_LIC_ENDORS_ID"), ("crash_restrictions", "DRVR_LIC_RESTRIC_ID"))
+)
+
+
+def license_condition_severity_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    t = CrashTables(spark, folder)
+    return license_condition_severity(t.persons, t.endorsements, t.restrictions)

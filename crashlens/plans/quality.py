@@ -406,3 +406,62 @@ PLACEHOLDER_CRASH_SHARE_SQL = "\nUNION ALL\n".join(
 
 def placeholder_crash_share_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     return placeholder_crash_share(CrashTables(spark, folder))
+
+
+# Charge text --------------------------------------------------------------------------------
+
+# Classes of charge text, tested in this order on the lower-cased text; the first match wins.
+CHARGE_CLASSES: tuple[tuple[str, tuple[str, ...]], ...] = (
+    ("speeding", ("speeding",)),
+    ("other_speed", ("speed",)),
+    ("seat_belt", ("seat belt", "seatbelt")),
+    ("alcohol", ("intoxicated", "alcohol", "dwi", "dui")),
+    ("license", ("license", "licence")),
+)
+
+# Charge texts longer than this many characters are narratives rather than charge labels.
+NARRATIVE_CHARS = 200
+
+
+def charge_class() -> F.Column:
+    """Class of ``CHARGE``: null, one of :data:`CHARGE_CLASSES`, narrative or other."""
+    text = F.lower(F.col("CHARGE"))
+    expr = F.when(F.col("CHARGE").isNull(), F.lit("null"))
+    for name, words in CHARGE_CLASSES:
+        expr = expr.when(P.any_of(text.contains(w) for w in words), F.lit(name))
+    return expr.when(F.length("CHARGE") > NARRATIVE_CHARS, F.lit("narrative")).otherwise(F.lit("other"))
+
+
+def charge_text_profile(charges: DataFrame) -> DataFrame:
+    """Charge rows per class of charge text, with distinct texts and the longest text.
+
+    Shows what the speeding test catches and what it leaves out (other speed offences,
+    narratives). Texts are counted per (class, text) first, so a very common text is
+    reduced per task before the shuffle.
+    """
+    per_text = charges.groupBy(charge_class().alias("charge_class"), "CHARGE").agg(F.count(F.lit(1)).alias("_n"))
+    return per_text.groupBy("charge_class").agg(
+        F.sum("_n").cast("long").alias("charge_rows"),
+        F.count("CHARGE").alias("distinct_texts"),
+        F.max(F.length("CHARGE")).alias("longest_text"),
+    )
+
+
+def _charge_class_sql() -> str:
+    cases = ["WHEN CHARGE IS NULL THEN 'null'"]
+    for name, words in CHARGE_CLASSES:
+        test = " OR ".join(f"contains(lower(CHARGE), '{w}')" for w in words)
+        cases.append(f"WHEN {test} THEN '{name}'")
+    cases.append(f"WHEN length(CHARGE) > {NARRATIVE_CHARS} THEN 'narrative'")
+    return "CASE " + " ".join(cases) + " ELSE 'other' END"
+
+
+CHARGE_TEXT_PROFILE_SQL = f"""
+SELECT {_charge_class_sql()} AS charge_class, CAST(COUNT(*) AS BIGINT) AS charge_rows,
+       CAST(COUNT(DISTINCT CHARGE) AS BIGINT) AS distinct_texts, CAST(MAX(length(CHARGE)) AS INTEGER) AS longest_text
+FROM crash_charges GROUP BY charge_class
+"""
+
+
+def charge_text_profile_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    return charge_text_profile(CrashTables(spark, folder).charges)

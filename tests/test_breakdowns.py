@@ -38,6 +38,8 @@ CASES = [
     (Q.license_condition_counts_from_folder, Q.LICENSE_CONDITION_COUNTS_SQL),
     (Q.late_reports_by_table_from_folder, Q.LATE_REPORTS_BY_TABLE_SQL),
     (Q.placeholder_crash_share_from_folder, Q.PLACEHOLDER_CRASH_SHARE_SQL),
+    (Q.charge_text_profile_from_folder, Q.CHARGE_TEXT_PROFILE_SQL),
+    (B.license_condition_severity_from_folder, B.LICENSE_CONDITION_SEVERITY_SQL),
     (B.injury_severity_by_age_band_from_folder, B.INJURY_SEVERITY_BY_AGE_BAND_SQL),
     (B.vehicle_age_profile_from_folder, B.VEHICLE_AGE_PROFILE_SQL),
 ]
