@@ -9,6 +9,7 @@ propagates and fails the run.
 Run as an application::
 
     spark-submit crashlens/plans/report.py --input <extracts> --output <results> [--format csv|parquet] [--variants]
+    spark-submit crashlens/plans/report.py --input <extracts> --output <tables> --load-only
 
 Input and output may also come from the Spark settings ``spark.crashlens.input`` and
 ``spark.crashlens.output``.
@@ -166,13 +167,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--output", help="folder receiving one result folder per analysis")
     parser.add_argument("--format", default="csv", choices=["csv", "parquet"])
     parser.add_argument("--variants", action="store_true", help="write the seven corrected readings instead")
+    parser.add_argument(
+        "--load-only", action="store_true", help="only store the CSV extracts as typed Parquet tables under --output"
+    )
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("crash-report").getOrCreate()
     source = args.input or spark.conf.get("spark.crashlens.input", None)
     output = args.output or spark.conf.get("spark.crashlens.output", None)
     if not source or not output:
         raise SystemExit("input and output locations are required (--input/--output or spark.crashlens.*)")
-    if args.variants:
+    if args.load_only:
+        summary = load_extracts(spark, source, output)
+    elif args.variants:
         summary = run_variant_report(spark, source, output)
     else:
         summary = run_report(spark, source, output, args.format)

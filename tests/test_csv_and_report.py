@@ -114,3 +114,14 @@ def test_variant_report_writes_seven_results(spark, scratch_dir):
 def test_report_fails_on_missing_input(spark, scratch_dir):
     with pytest.raises(Exception):
         run_report(spark, f"{scratch_dir}/nothing", f"{scratch_dir}/out", source_format="csv", staging=f"{scratch_dir}/s")
+
+
+def test_command_line_load_only(spark, scratch_dir):
+    from crashlens.plans.report import main
+
+    src = data_folder("sf0.001")
+    for name in TB.TABLE_NAMES:
+        write_csv(TB.read_table(spark, src, name), extract_path(f"{scratch_dir}/x", name), options=EXTRACT_WRITE_OPTIONS)
+    main(["--input", f"{scratch_dir}/x", "--output", f"{scratch_dir}/t", "--load-only"])
+    for name in TB.TABLE_NAMES:
+        assert TB.read_table(spark, f"{scratch_dir}/t", name).count() == TB.read_table(spark, src, name).count()
