@@ -27,3 +27,21 @@ CASES = [
 def test_matches_sql(spark, folder, query, sql):
     path = data_folder(folder)
     assert_same_rows(query(spark, path), duck_for(path).execute(sql).fetchall())
+
+
+@pytest.mark.parametrize("parts", [1, 7])
+def test_results_survive_repartitioning(spark, parts):
+    from support import normalise, spark_rows
+    from crashlens.plans.report import analysis_results, variant_results
+    from crashlens.sources.tables import CrashTables
+
+    tables = CrashTables(spark, data_folder("odd"))
+
+    class Repartitioned:
+        def __getattr__(self, name):
+            return getattr(tables, name).repartition(parts)
+
+    shuffled = Repartitioned()
+    for build in (analysis_results, variant_results):
+        for (name, plain), (_, moved) in zip(build(tables), build(shuffled)):
+            assert normalise(spark_rows(plain)) == normalise(spark_rows(moved)), name
