@@ -71,6 +71,7 @@ def load_extracts(
     tables_out: str,
     tables: Sequence[str] = TABLE_NAMES,
     parallel_jobs: int = PARALLEL_JOBS,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Parse each CSV extract with its declared types and store it as a Parquet table.
 
@@ -81,7 +82,7 @@ def load_extracts(
 
     def load(name: str) -> tuple[str, int]:
         seen = Observation(f"rows_loaded_{name}")
-        typed = read_csv_typed(spark, extract_path(extracts, name), name)
+        typed = read_csv_typed(spark, extract_path(extracts, name), name, multi_line)
         typed.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
             table_path(tables_out, name)
         )
@@ -134,6 +135,7 @@ def run_report(
     output: str,
     source_format: str = "csv",
     staging: str | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """The whole report run: load the six extracts, compute the ten analyses, write them.
 
@@ -142,7 +144,7 @@ def run_report(
     """
     if source_format == "csv":
         staging = staging or new_run_folder(spark, "typed_extracts")
-        load_extracts(spark, source, staging)
+        load_extracts(spark, source, staging, multi_line=multi_line)
         tables = CrashTables(spark, staging)
     elif source_format == "parquet":
         tables = CrashTables(spark, source)
@@ -170,6 +172,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument(
         "--load-only", action="store_true", help="only store the CSV extracts as typed Parquet tables under --output"
     )
+    parser.add_argument(
+        "--single-line", action="store_true", help="extracts hold no line breaks inside fields: split files across tasks"
+    )
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("crash-report").getOrCreate()
     source = args.input or spark.conf.get("spark.crashlens.input", None)
@@ -177,11 +182,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     if not source or not output:
         raise SystemExit("input and output locations are required (--input/--output or spark.crashlens.*)")
     if args.load_only:
-        summary = load_extracts(spark, source, output)
+        summary = load_extracts(spark, source, output, multi_line=not args.single_line)
     elif args.variants:
         summary = run_variant_report(spark, source, output)
     else:
-        summary = run_report(spark, source, output, args.format)
+        summary = run_report(spark, source, output, args.format, multi_line=not args.single_line)
     summary.show(truncate=False)
 
 

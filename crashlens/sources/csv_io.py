@@ -69,24 +69,30 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(header="true", inferSchema="true").csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Load a CSV file or folder with every field as text, exactly as delivered."""
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Load a CSV file or folder with every field as text, exactly as delivered.
+
+    With ``multi_line`` (the default) quoted fields may contain line breaks; each file is
+    then parsed by one task, so large extracts should arrive as many files. Extracts known
+    to hold no line breaks inside fields can pass ``multi_line=False``, which lets Spark
+    split every file across tasks.
+    """
     if not path:
         raise ValueError("a CSV path is required")
-    raw = spark.read.options(**READ_OPTIONS).csv(path)
+    raw = spark.read.options(**{**READ_OPTIONS, "multiLine": str(multi_line).lower()}).csv(path)
     return raw.select(
         *[F.when(F.col(f"`{c}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns]
     )
 
 
-def read_csv_typed(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
     """Load a crash extract from CSV with the table's declared column types.
 
     Columns bind by header name; a declared column absent from the header raises
     ``ValueError``. Values that do not parse as the declared type become NULL.
     """
     schema = schema_of(table)
-    text = read_csv_text(spark, path)
+    text = read_csv_text(spark, path, multi_line)
     missing = [f.name for f in schema.fields if f.name not in text.columns]
     if missing:
         raise ValueError(f"{table} extract at {path} lacks column(s) {missing}")

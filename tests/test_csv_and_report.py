@@ -125,3 +125,11 @@ def test_command_line_load_only(spark, scratch_dir):
     main(["--input", f"{scratch_dir}/x", "--output", f"{scratch_dir}/t", "--load-only"])
     for name in TB.TABLE_NAMES:
         assert TB.read_table(spark, f"{scratch_dir}/t", name).count() == TB.read_table(spark, src, name).count()
+
+
+def test_single_line_reading_matches_for_extracts_without_line_breaks(spark, scratch_dir):
+    src = data_folder("odd")
+    write_csv(TB.read_table(spark, src, TB.UNITS), extract_path(scratch_dir, TB.UNITS), options=EXTRACT_WRITE_OPTIONS)
+    multi = read_csv_typed(spark, extract_path(scratch_dir, TB.UNITS), TB.UNITS)
+    single = read_csv_typed(spark, extract_path(scratch_dir, TB.UNITS), TB.UNITS, multi_line=False)
+    assert multi.exceptAll(single).count() == 0 and single.exceptAll(multi).count() == 0
