@@ -104,8 +104,3 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", options: dict |
     if not path:
         raise ValueError("an output path is required")
     df.write.mode(mode).options(**(options or WRITE_OPTIONS)).csv(path)
-
-
-def count_csv_rows(spark: SparkSession, path: str) -> int:
-    """Number of data rows in a CSV folder written by :func:`write_csv`."""
-    return spark.read.options(**READ_OPTIONS).csv(path).count()
