@@ -28,6 +28,9 @@ from crashlens.streaming.continuous_report import start_continuous_report
 from crashlens.streaming.current_tables import start_current_table
 from crashlens.streaming.totals import start_totals
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 SINGLE_TABLE_JOBS = {
     "current-units": (start_current_table, TB.UNITS),
     "current-persons": (start_current_table, TB.PERSONS),
@@ -50,6 +53,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"crash-{args.job}").getOrCreate()
+    if not spark.conf.get(STATE_STORE_SETTING, None):
+        # Per-key state (one row per unit or person for the current tables) lives in
+        # RocksDB on local disk rather than on the JVM heap; the same command always
+        # picks the same provider, as a restart from its checkpoint requires.
+        spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
     once = args.trigger is None
     if args.job == "continuous-report":
         folders = {

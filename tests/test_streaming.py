@@ -112,3 +112,21 @@ def test_command_line_job_runs_once(spark, scratch_dir):
           "--checkpoint", f"{scratch_dir}/ckpt"])
     want = casualty_totals_by_state(TB.read_table(spark, data_folder(SOURCE), TB.UNITS))
     assert normalise(spark_rows(spark.read.parquet(f"{scratch_dir}/totals"))) == normalise(spark_rows(want))
+
+
+def test_continuous_report_when_a_table_arrives_late(spark, scratch_dir):
+    pending = {t: split_table(spark, t, 1, f"{scratch_dir}/parts/{t}") for t in STREAMED_TABLES}
+    landing = {t: f"{scratch_dir}/landing/{t}" for t in STREAMED_TABLES}
+    for t in STREAMED_TABLES:
+        os.makedirs(landing[t], exist_ok=True)
+    work = f"{scratch_dir}/work"
+    arrive(pending[TB.PERSONS], landing[TB.PERSONS])
+    start_continuous_report(spark, landing, work).awaitTermination()
+    first = {r.analysis: r.rows_written for r in spark.read.parquet(f"{work}/summary").collect()}
+    assert first["analytics_result_2"] == 1 and first["analytics_result_3"] == 0
+    for t in (TB.UNITS, TB.CHARGES, TB.DAMAGES):
+        arrive(pending[t], landing[t])
+    start_continuous_report(spark, landing, work).awaitTermination()
+    batch = analysis_results(TB.CrashTables(spark, data_folder(SOURCE)))
+    summary = {r.analysis: r.rows_written for r in spark.read.parquet(f"{work}/summary").collect()}
+    assert summary == {name: df.count() for name, df in batch}
