@@ -7,10 +7,11 @@ micro-batch took are recorded together, so a restart resumes all four consistent
 
 Each micro-batch appends its rows of every table to an arrived-rows table, in a folder
 named after the batch id (a replayed batch rewrites the same folder with the same rows),
-and then recomputes the ten analyses over everything that has arrived and rewrites their
-result folders. The analyses need whole-table rankings and same-crash joins across
-tables, so they are recomputed from the arrived tables rather than patched; their
-pre-aggregated plans keep each refresh to a few grouped scans.
+and then recomputes, over everything that has arrived, the analyses that read a table the
+batch brought rows for, and rewrites their result folders. The analyses need whole-table
+rankings and same-crash joins across tables, so they are recomputed from the arrived
+tables rather than patched; their pre-aggregated plans keep each refresh to a few grouped
+scans.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crashlens.plans.analyses import ANALYSES
 from crashlens.plans.report import analysis_results, write_results
 from crashlens.sources import tables as TB
 from crashlens.sources.locations import new_run_folder
@@ -55,25 +57,53 @@ def tagged_stream(
     return out
 
 
-def refresh_results(spark: SparkSession, arrived: str, results: str, summary: str) -> DataFrame:
-    """Recompute the ten analyses over the arrived tables and rewrite their folders."""
-    written = write_results(spark, analysis_results(TB.CrashTables(spark, arrived)), results)
-    written.write.mode("overwrite").parquet(summary)
-    return written
+# Table each analysis input (as named in ``ANALYSES``) is read from.
+_INPUT_TABLES = {"persons": TB.PERSONS, "units": TB.UNITS, "charges": TB.CHARGES, "damages": TB.DAMAGES}
+
+
+def analyses_reading(tables: set[str]) -> set[str]:
+    """Names of the analyses that read at least one of ``tables``."""
+    return {name for name, _, inputs in ANALYSES if any(_INPUT_TABLES[i] in tables for i in inputs)}
+
+
+def refresh_results(
+    spark: SparkSession, arrived: str, results: str, summary: str, changed: set[str] | None = None
+) -> DataFrame:
+    """Recompute analyses over the arrived tables and rewrite their result folders.
+
+    Only analyses reading a table in ``changed`` are recomputed (all of them when
+    ``changed`` is None); the others keep their folders and their summary rows. The
+    summary is rewritten as a whole, so it always lists all ten results.
+    """
+    redo = analyses_reading(changed) if changed is not None else {name for name, _, _ in ANALYSES}
+    fresh = [(name, df) for name, df in analysis_results(TB.CrashTables(spark, arrived)) if name in redo]
+    written = write_results(spark, fresh, results)
+    if len(redo) < len(ANALYSES):
+        kept = spark.read.parquet(summary).where(~F.col("analysis").isin(*redo))
+        written = written.unionByName(kept)
+    # Collected first: the summary is a handful of rows, and the folder being replaced may
+    # be the one it was read from.
+    rows = written.collect()
+    out = spark.createDataFrame(rows, written.schema)
+    out.write.mode("overwrite").parquet(summary)
+    return out
 
 
 def apply_batch(spark: SparkSession, arrived: str, results: str, summary: str):
-    """The ``foreachBatch`` function: store the batch's rows, then refresh the results."""
+    """The ``foreachBatch`` function: store the batch's rows, then refresh the results
+    that depend on the tables the batch brought rows for (all results on the first batch)."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            present = batch.agg(*[F.count(F.col(t)).alias(t) for t in STREAMED_TABLES]).first()
             for table in STREAMED_TABLES:
                 rows = batch.where(F.col(table).isNotNull()).select(f"{table}.*")
                 rows.write.mode("overwrite").parquet(f"{TB.table_path(arrived, table)}/batch_id={batch_id}")
         finally:
             batch.unpersist()
-        refresh_results(spark, arrived, results, summary)
+        changed = {t for t in STREAMED_TABLES if present[t] > 0}
+        refresh_results(spark, arrived, results, summary, None if batch_id == 0 else changed)
 
     return apply
 

@@ -130,3 +130,11 @@ def test_continuous_report_when_a_table_arrives_late(spark, scratch_dir):
     batch = analysis_results(TB.CrashTables(spark, data_folder(SOURCE)))
     summary = {r.analysis: r.rows_written for r in spark.read.parquet(f"{work}/summary").collect()}
     assert summary == {name: df.count() for name, df in batch}
+
+
+def test_analyses_reading():
+    from crashlens.streaming.continuous_report import analyses_reading
+
+    assert analyses_reading({TB.DAMAGES}) == {"analytics_result_9"}
+    assert analyses_reading({TB.CHARGES}) == {"analytics_result_10"}
+    assert len(analyses_reading({TB.UNITS})) == 8
