@@ -133,3 +133,10 @@ def test_single_line_reading_matches_for_extracts_without_line_breaks(spark, scr
     multi = read_csv_typed(spark, extract_path(scratch_dir, TB.UNITS), TB.UNITS)
     single = read_csv_typed(spark, extract_path(scratch_dir, TB.UNITS), TB.UNITS, multi_line=False)
     assert multi.exceptAll(single).count() == 0 and single.exceptAll(multi).count() == 0
+
+
+def test_empty_result_keeps_its_header(spark, scratch_dir):
+    empty = spark.createDataFrame([], "top_5_vehicle_makes string")
+    assert write_results(spark, [("empty", empty)], scratch_dir).collect()[0].rows_written == 0
+    parts = [f for f in os.listdir(f"{scratch_dir}/empty") if f.endswith(".csv")]
+    assert [open(f"{scratch_dir}/empty/{f}").read() for f in parts] == ['"top_5_vehicle_makes"\n']
