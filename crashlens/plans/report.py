@@ -18,6 +18,7 @@ Input and output may also come from the Spark settings ``spark.crashlens.input``
 from __future__ import annotations
 
 import argparse
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -81,7 +82,7 @@ def load_extracts(
     """
 
     def load(name: str) -> tuple[str, int]:
-        seen = Observation(f"rows_loaded_{name}")
+        seen = Observation(f"rows_loaded_{name}_{uuid.uuid4().hex}")
         typed = read_csv_typed(spark, extract_path(extracts, name), name, multi_line)
         typed.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
             table_path(tables_out, name)
@@ -108,7 +109,7 @@ def write_results(
     def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
         name, df = item
         folder = f"{output.rstrip('/')}/{name}"
-        seen = Observation(f"rows_written_{name}")
+        seen = Observation(f"rows_written_{name}_{uuid.uuid4().hex}")
         write_csv(df.repartition(1).observe(seen, F.count(F.lit(1)).alias("rows")), folder)
         return name, int(seen.get["rows"])
 
