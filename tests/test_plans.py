@@ -5,14 +5,14 @@ from __future__ import annotations
 import pytest
 
 from support import data_folder
-from crashlens.plans import analyses, breakdowns, estimates, quality, variants
+from crashlens.plans import analyses, breakdowns, estimates, operator_uses, quality, variants
 
 # Jobs that write tables when called are covered by their own tests.
-WRITING = {"unit_latest_versions_from_folder", "person_latest_versions_from_folder"}
+WRITING = {"unit_latest_versions_from_folder", "person_latest_versions_from_folder", "csv_sink_from_folder"}
 
 QUERIES = [
     getattr(module, name)
-    for module in (analyses, variants, breakdowns, quality, estimates)
+    for module in (analyses, variants, breakdowns, quality, estimates, operator_uses)
     for name in sorted(dir(module))
     if name.endswith("_from_folder") and name not in WRITING and callable(getattr(module, name))
 ]
