@@ -127,9 +127,9 @@ def pair_counts(
     if len(set(labels)) != len(labels):
         raise ValueError("label columns must differ between sides")
     joined = reduce(lambda a, b: a.join(b, on=keys, how="inner"), counted)
-    # Products and their sum are taken in DECIMAL(38,0): a hot key's count product can
-    # pass the bigint range long before the final result does. The final cast to bigint
-    # fails the query (ANSI mode) rather than wrapping if the result itself is too big.
+    # Products and their sum are taken in DECIMAL(38,0) and cast to bigint at the end: a
+    # hot key makes the count grow with the square of its rows, and a count beyond the
+    # bigint range then fails the query rather than wrapping around.
     product = reduce(lambda a, b: a * b, [F.col(f"_n{i}").cast("decimal(38,0)") for i in range(len(sides))])
     extra = [F.count(F.lit(1)).alias(keys_name)] if keys_name else []
     if labels:
