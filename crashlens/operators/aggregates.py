@@ -60,3 +60,16 @@ def sum_or_null(c: str | Column) -> Column:
 def count_where(predicate: Column) -> Column:
     """Number of rows for which ``predicate`` is true."""
     return F.count(F.when(predicate, F.lit(1)))
+
+
+LONG_MAX = 2**63 - 1
+
+
+def checked_bigint(c: Column, what: str) -> Column:
+    """``c`` (an exact decimal) as bigint, failing the query when it does not fit.
+
+    The check is explicit, so the query fails whatever ``spark.sql.ansi.enabled`` says;
+    without it, a non-ANSI cast would wrap around silently.
+    """
+    too_big = (c > F.lit(LONG_MAX)) | (c < F.lit(-LONG_MAX - 1))
+    return F.when(too_big, F.raise_error(F.lit(f"{what} exceeds the bigint range"))).otherwise(c).cast("long")

@@ -21,6 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.operators.aggregates import checked_bigint
 from crashlens.operators.ranking import top_k, top_k_by_count
 
 
@@ -127,11 +128,13 @@ def pair_counts(
     if len(set(labels)) != len(labels):
         raise ValueError("label columns must differ between sides")
     joined = reduce(lambda a, b: a.join(b, on=keys, how="inner"), counted)
-    # Products and their sum are taken in DECIMAL(38,0) and cast to bigint at the end: a
-    # hot key makes the count grow with the square of its rows, and a count beyond the
-    # bigint range then fails the query rather than wrapping around.
+    # Products and their sum are taken in DECIMAL(38,0) and checked before the cast to
+    # bigint: a hot key makes the count grow with the square of its rows, and a count
+    # beyond the bigint range then fails the query rather than wrapping around.
     product = reduce(lambda a, b: a * b, [F.col(f"_n{i}").cast("decimal(38,0)") for i in range(len(sides))])
     extra = [F.count(F.lit(1)).alias(keys_name)] if keys_name else []
     if labels:
-        return joined.groupBy(*labels).agg(F.sum(product).cast("long").alias(name), *extra)
-    return joined.agg(F.coalesce(F.sum(product), F.lit(0)).cast("long").alias(name), *extra)
+        out = joined.groupBy(*labels).agg(F.sum(product).alias(name), *extra)
+    else:
+        out = joined.agg(F.coalesce(F.sum(product), F.lit(0)).alias(name), *extra)
+    return out.withColumn(name, checked_bigint(F.col(name), name))

@@ -168,3 +168,19 @@ def test_join_per_key_split_hot_equals_plain_join(spark):
         )
     plan = J.join_per_key_split_hot(rows, per_key, "CRASH_ID", "_rows", hot_keys=1)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_checked_bigint_fails_instead_of_wrapping(spark):
+    import pytest
+
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            df = spark.createDataFrame([("99999999999999999999",)], "v string")
+            big = F.col("v").cast("decimal(38,0)")
+            with pytest.raises(Exception, match="bigint range"):
+                df.select(A.checked_bigint(big, "pairs")).collect()
+            ok = spark.createDataFrame([("12",)], "v string").select(A.checked_bigint(F.col("v").cast("decimal(38,0)"), "pairs"))
+            assert ok.collect()[0][0] == 12
+        finally:
+            spark.conf.unset("spark.sql.ansi.enabled")
