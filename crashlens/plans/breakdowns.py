@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions import predicates as P
-from crashlens.operators.aggregates import count_where, sum_or_null
+from crashlens.operators.aggregates import checked_bigint, count_where, sum_or_null
 from crashlens.operators.joins import pair_counts
 from crashlens.operators.ranking import most_frequent_per_group, top_k, top_k_by_count
 from crashlens.plans.analyses import (
@@ -30,6 +30,12 @@ _LICENSED = "('DRIVER LICENSE', 'COMMERCIAL DRIVER LIC.')"
 # Per crash ------------------------------------------------------------------------------
 
 
+def _pair_rows():
+    """person_rows x unit_rows, checked: for a hot crash it can leave the bigint range."""
+    product = F.col("person_rows").cast("decimal(38,0)") * F.col("unit_rows").cast("decimal(38,0)")
+    return checked_bigint(product, "pair_rows")
+
+
 def _null_int():
     return F.lit(None).cast("int")
 
@@ -64,7 +70,7 @@ def crash_casualty_summary(persons: DataFrame, units: DataFrame, charges: DataFr
         sum_or_null("_deaths").alias("person_deaths"),
         sum_or_null("_injuries").alias("unit_injuries"),
     )
-    return out.withColumn("pair_rows", F.col("person_rows") * F.col("unit_rows"))
+    return out.withColumn("pair_rows", _pair_rows())
 
 
 CRASH_CASUALTY_SUMMARY_SQL = """
@@ -90,7 +96,7 @@ def person_unit_fanout(persons: DataFrame, units: DataFrame) -> DataFrame:
     out = rows.groupBy("CRASH_ID").agg(
         F.sum("_p").cast("long").alias("person_rows"), F.sum("_u").cast("long").alias("unit_rows")
     )
-    return out.withColumn("pair_rows", F.col("person_rows") * F.col("unit_rows"))
+    return out.withColumn("pair_rows", _pair_rows())
 
 
 def crash_fanout_top(persons: DataFrame, units: DataFrame, k: int = 20) -> DataFrame:
