@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions import predicates as P
 from crashlens.operators.aggregates import checked_bigint, count_where, sum_or_null
+from crashlens.operators import joins as J
 from crashlens.operators.joins import pair_counts
 from crashlens.operators.ranking import most_frequent_per_group, top_k, top_k_by_count
 from crashlens.plans.analyses import (
@@ -582,3 +583,60 @@ LICENSE_CONDITION_SEVERITY_SQL = "\nUNION ALL\n".join(
 def license_condition_severity_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     t = CrashTables(spark, folder)
     return license_condition_severity(t.persons, t.endorsements, t.restrictions)
+
+
+def hit_and_run_by_vehicle_age(units: DataFrame) -> DataFrame:
+    """Per vehicle age at report (NULL: junk model year): unit rows, hit-and-run rows and
+    their share, to see whether older vehicles leave the scene more often."""
+    out = units.groupBy(vehicle_age().alias("vehicle_age")).agg(
+        F.count(F.lit(1)).alias("unit_rows"), count_where(P.is_hit_and_run()).alias("hit_and_run_rows")
+    )
+    return out.withColumn("hit_and_run_share", F.col("hit_and_run_rows").cast("double") / F.col("unit_rows"))
+
+
+HIT_AND_RUN_BY_VEHICLE_AGE_SQL = f"""
+SELECT CASE WHEN VEH_MOD_YEAR >= {EARLIEST_MODEL_YEAR} AND VEH_MOD_YEAR <= year(RPT_TS) + 1
+            THEN CAST(year(RPT_TS) - VEH_MOD_YEAR AS INTEGER) END AS vehicle_age,
+       CAST(COUNT(*) AS BIGINT) AS unit_rows,
+       CAST(COUNT(*) FILTER (WHERE VEH_HNR_FL = 'Y') AS BIGINT) AS hit_and_run_rows,
+       CAST(COUNT(*) FILTER (WHERE VEH_HNR_FL = 'Y') AS DOUBLE) / COUNT(*) AS hit_and_run_share
+FROM crash_units GROUP BY vehicle_age
+"""
+
+
+def repeat_vin_speeding(charges: DataFrame, units: DataFrame) -> DataFrame:
+    """Vehicles (by VIN) whose own unit drew a speeding charge in more than one crash.
+
+    Speeding charges and unit rows carrying a VIN meet on ``(CRASH_ID, UNIT_NBR)``. Per
+    VIN: crash_count, the distinct crashes with such a pair, and charge_pairs, the pairs
+    (repeated rows multiply, as in a join). Both sides are counted per unit first.
+    """
+    speeding = J.keyed_counts(charges.where(P.is_speeding_charge()), UNIT_KEY, name="_charges")
+    vins = J.keyed_counts(units.where(F.col("VIN").isNotNull()), UNIT_KEY, "VIN", name="_units")
+    pairs = speeding.join(vins, UNIT_KEY).select(
+        "VIN", "CRASH_ID", (F.col("_charges").cast("decimal(38,0)") * F.col("_units")).alias("_pairs")
+    )
+    per_crash = pairs.groupBy("VIN", "CRASH_ID").agg(F.sum("_pairs").alias("_pairs"))
+    per_vin = per_crash.groupBy("VIN").agg(
+        F.count(F.lit(1)).alias("crash_count"), F.sum("_pairs").alias("charge_pairs")
+    )
+    return per_vin.where(F.col("crash_count") > 1).select(
+        "VIN", "crash_count", checked_bigint(F.col("charge_pairs"), "charge_pairs").alias("charge_pairs")
+    )
+
+
+REPEAT_VIN_SPEEDING_SQL = """
+SELECT u.VIN, CAST(COUNT(DISTINCT u.CRASH_ID) AS BIGINT) AS crash_count, CAST(COUNT(*) AS BIGINT) AS charge_pairs
+FROM crash_charges c JOIN crash_units u ON c.CRASH_ID = u.CRASH_ID AND c.UNIT_NBR = u.UNIT_NBR
+WHERE contains(lower(c.CHARGE), 'speeding') AND u.VIN IS NOT NULL
+GROUP BY u.VIN HAVING COUNT(DISTINCT u.CRASH_ID) > 1
+"""
+
+
+def hit_and_run_by_vehicle_age_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    return hit_and_run_by_vehicle_age(CrashTables(spark, folder).units)
+
+
+def repeat_vin_speeding_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    t = CrashTables(spark, folder)
+    return repeat_vin_speeding(t.charges, t.units)

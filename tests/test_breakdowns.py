@@ -40,6 +40,8 @@ CASES = [
     (Q.placeholder_crash_share_from_folder, Q.PLACEHOLDER_CRASH_SHARE_SQL),
     (Q.charge_text_profile_from_folder, Q.CHARGE_TEXT_PROFILE_SQL),
     (B.license_condition_severity_from_folder, B.LICENSE_CONDITION_SEVERITY_SQL),
+    (B.hit_and_run_by_vehicle_age_from_folder, B.HIT_AND_RUN_BY_VEHICLE_AGE_SQL),
+    (B.repeat_vin_speeding_from_folder, B.REPEAT_VIN_SPEEDING_SQL),
     (B.injury_severity_by_age_band_from_folder, B.INJURY_SEVERITY_BY_AGE_BAND_SQL),
     (B.vehicle_age_profile_from_folder, B.VEHICLE_AGE_PROFILE_SQL),
 ]
