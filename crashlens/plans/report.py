@@ -11,13 +11,14 @@ Run as an application::
     spark-submit crashlens/plans/report.py --input <extracts> --output <results> [--format csv|parquet] [--variants]
     spark-submit crashlens/plans/report.py --input <extracts> --output <tables> --load-only
 
-Input and output may also come from the Spark settings ``spark.crashlens.input`` and
-``spark.crashlens.output``.
+Input and output may also come from a JSON file (``--config``) or from the Spark settings
+``spark.crashlens.input`` and ``spark.crashlens.output``.
 """
 
 from __future__ import annotations
 
 import argparse
+import json
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -164,11 +165,25 @@ def crash_variant_report_batch_from_folder(spark: SparkSession, folder: str) ->
     return run_variant_report(spark, folder, new_run_folder(spark, "variant_report"))
 
 
+def read_config(path: str) -> dict:
+    """Job settings from a JSON file: ``input``, ``output`` and optionally ``format``.
+
+    Command-line arguments take precedence over the file, and the file over the Spark
+    settings ``spark.crashlens.input`` and ``spark.crashlens.output``.
+    """
+    with open(path, encoding="utf-8") as f:
+        config = json.load(f)
+    unknown = set(config) - {"input", "output", "format"}
+    if unknown:
+        raise ValueError(f"unknown settings in {path}: {sorted(unknown)}")
+    return config
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Crash safety report: ten analyses written as CSV folders.")
     parser.add_argument("--input", help="folder of extracts (or Parquet tables)")
     parser.add_argument("--output", help="folder receiving one result folder per analysis")
-    parser.add_argument("--format", default="csv", choices=["csv", "parquet"])
+    parser.add_argument("--format", default=None, choices=["csv", "parquet"], help="input format (default csv)")
     parser.add_argument("--variants", action="store_true", help="write the seven corrected readings instead")
     parser.add_argument(
         "--load-only", action="store_true", help="only store the CSV extracts as typed Parquet tables under --output"
@@ -176,18 +191,21 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument(
         "--single-line", action="store_true", help="extracts hold no line breaks inside fields: split files across tasks"
     )
+    parser.add_argument("--config", help='JSON file with "input", "output" and optionally "format"')
     args = parser.parse_args(argv)
+    config = read_config(args.config) if args.config else {}
     spark = SparkSession.builder.appName("crash-report").getOrCreate()
-    source = args.input or spark.conf.get("spark.crashlens.input", None)
-    output = args.output or spark.conf.get("spark.crashlens.output", None)
+    source = args.input or config.get("input") or spark.conf.get("spark.crashlens.input", None)
+    output = args.output or config.get("output") or spark.conf.get("spark.crashlens.output", None)
+    source_format = args.format or config.get("format") or "csv"
     if not source or not output:
-        raise SystemExit("input and output locations are required (--input/--output or spark.crashlens.*)")
+        raise SystemExit("input and output locations are required (--input/--output, --config or spark.crashlens.*)")
     if args.load_only:
         summary = load_extracts(spark, source, output, multi_line=not args.single_line)
     elif args.variants:
         summary = run_variant_report(spark, source, output)
     else:
-        summary = run_report(spark, source, output, args.format, multi_line=not args.single_line)
+        summary = run_report(spark, source, output, source_format, multi_line=not args.single_line)
     summary.show(truncate=False)
 
 

@@ -140,3 +140,15 @@ def test_empty_result_keeps_its_header(spark, scratch_dir):
     assert write_results(spark, [("empty", empty)], scratch_dir).collect()[0].rows_written == 0
     parts = [f for f in os.listdir(f"{scratch_dir}/empty") if f.endswith(".csv")]
     assert [open(f"{scratch_dir}/empty/{f}").read() for f in parts] == ['"top_5_vehicle_makes"\n']
+
+
+def test_command_line_reads_a_config_file(spark, scratch_dir):
+    import json
+
+    from crashlens.plans.report import main
+
+    config = os.path.join(scratch_dir, "report.json")
+    with open(config, "w") as f:
+        json.dump({"input": data_folder("sf0.001"), "output": f"{scratch_dir}/out", "format": "parquet"}, f)
+    main(["--config", config])
+    assert sorted(os.listdir(f"{scratch_dir}/out")) == sorted(f"analytics_result_{i}" for i in range(1, 11))
