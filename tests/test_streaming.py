@@ -138,3 +138,21 @@ def test_analyses_reading():
     assert analyses_reading({TB.DAMAGES}) == {"analytics_result_9"}
     assert analyses_reading({TB.CHARGES}) == {"analytics_result_10"}
     assert len(analyses_reading({TB.UNITS})) == 8
+
+
+def test_upsert_stopped_while_running_then_resumed(spark, scratch_dir):
+    import time
+
+    files = split_table(spark, TB.UNITS, 4, f"{scratch_dir}/parts")
+    landing, out, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/current", f"{scratch_dir}/ckpt"
+    arrive(files, landing)
+    running = start_current_table(
+        spark, landing, TB.UNITS, out, ckpt, max_files_per_trigger=1, available_now=False, processing_time="1 second"
+    )
+    deadline = time.time() + 120
+    while (running.lastProgress is None or running.lastProgress["batchId"] < 1) and time.time() < deadline:
+        time.sleep(0.5)
+    running.stop()
+    start_current_table(spark, landing, TB.UNITS, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    want = unit_latest_versions(TB.read_table(spark, data_folder(SOURCE), TB.UNITS))
+    assert normalise(spark_rows(spark.read.parquet(out))) == normalise(spark_rows(want))
