@@ -1,0 +1,2 @@
+"""Composable DataFrame operators: filters and projections, grouped aggregates, ranking,
+joins and join-size counting, set difference, and latest versions of keyed records."""
