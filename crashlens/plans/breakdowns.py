@@ -640,3 +640,40 @@ def hit_and_run_by_vehicle_age_from_folder(spark: SparkSession, folder: str) ->
 def repeat_vin_speeding_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     t = CrashTables(spark, folder)
     return repeat_vin_speeding(t.charges, t.units)
+
+
+def unlicensed_driver_outcomes(persons: DataFrame, units: DataFrame) -> DataFrame:
+    """Per body style of the driver's own vehicle and licence status: driver-vehicle pairs,
+    pairs with a killed driver, and the killed share.
+
+    ``licensed`` is true for a valid licence type and false otherwise (including a missing
+    one). Drivers and unit rows meet on ``(CRASH_ID, UNIT_NBR)``; pairs are counted with
+    :func:`~crashlens.operators.joins.pair_counts`, so repeated rows multiply as in a join.
+    """
+    drivers = persons.where(P.is_driver()).select(
+        *UNIT_KEY,
+        F.coalesce(P.has_valid_license(), F.lit(False)).alias("licensed"),
+        F.coalesce(F.col("PRSN_INJRY_SEV_ID") == P.KILLED, F.lit(False)).alias("_killed"),
+    )
+    pairs = pair_counts([(drivers, ["licensed", "_killed"]), (units, "VEH_BODY_STYL_ID")], key=UNIT_KEY, name="_pairs")
+    out = pairs.groupBy("VEH_BODY_STYL_ID", "licensed").agg(
+        F.sum("_pairs").cast("long").alias("driver_pairs"),
+        F.coalesce(F.sum(F.when(F.col("_killed"), F.col("_pairs"))), F.lit(0)).cast("long").alias("killed_pairs"),
+    )
+    return out.withColumn("killed_share", F.col("killed_pairs").cast("double") / F.col("driver_pairs"))
+
+
+UNLICENSED_DRIVER_OUTCOMES_SQL = f"""
+SELECT u.VEH_BODY_STYL_ID, COALESCE(p.DRVR_LIC_TYPE_ID IN {_LICENSED}, FALSE) AS licensed,
+       CAST(COUNT(*) AS BIGINT) AS driver_pairs,
+       CAST(COUNT(*) FILTER (WHERE p.PRSN_INJRY_SEV_ID = 'KILLED') AS BIGINT) AS killed_pairs,
+       CAST(COUNT(*) FILTER (WHERE p.PRSN_INJRY_SEV_ID = 'KILLED') AS DOUBLE) / COUNT(*) AS killed_share
+FROM crash_persons p JOIN crash_units u ON p.CRASH_ID = u.CRASH_ID AND p.UNIT_NBR = u.UNIT_NBR
+WHERE p.PRSN_TYPE_ID = 'DRIVER'
+GROUP BY u.VEH_BODY_STYL_ID, licensed
+"""
+
+
+def unlicensed_driver_outcomes_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    t = CrashTables(spark, folder)
+    return unlicensed_driver_outcomes(t.persons, t.units)
