@@ -677,3 +677,28 @@ GROUP BY u.VEH_BODY_STYL_ID, licensed
 def unlicensed_driver_outcomes_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     t = CrashTables(spark, folder)
     return unlicensed_driver_outcomes(t.persons, t.units)
+
+
+def endorsement_body_styles(endorsements: DataFrame, units: DataFrame) -> DataFrame:
+    """Per licence endorsement and body style of the endorsed driver's own unit: the pairs
+    of endorsement rows and unit rows, and the distinct units behind them, to check
+    endorsements (hazardous materials, motorcycle, ...) against the vehicles driven."""
+    return pair_counts(
+        [(endorsements, "DRVR_LIC_ENDORS_ID"), (units, "VEH_BODY_STYL_ID")],
+        key=UNIT_KEY,
+        name="pairs",
+        keys_name="units",
+    )
+
+
+ENDORSEMENT_BODY_STYLES_SQL = """
+SELECT e.DRVR_LIC_ENDORS_ID, u.VEH_BODY_STYL_ID, CAST(COUNT(*) AS BIGINT) AS pairs,
+       CAST(COUNT(DISTINCT (u.CRASH_ID, u.UNIT_NBR)) AS BIGINT) AS units
+FROM crash_endorsements e JOIN crash_units u ON e.CRASH_ID = u.CRASH_ID AND e.UNIT_NBR = u.UNIT_NBR
+GROUP BY e.DRVR_LIC_ENDORS_ID, u.VEH_BODY_STYL_ID
+"""
+
+
+def endorsement_body_styles_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    t = CrashTables(spark, folder)
+    return endorsement_body_styles(t.endorsements, t.units)

@@ -43,6 +43,7 @@ CASES = [
     (B.hit_and_run_by_vehicle_age_from_folder, B.HIT_AND_RUN_BY_VEHICLE_AGE_SQL),
     (B.repeat_vin_speeding_from_folder, B.REPEAT_VIN_SPEEDING_SQL),
     (B.unlicensed_driver_outcomes_from_folder, B.UNLICENSED_DRIVER_OUTCOMES_SQL),
+    (B.endorsement_body_styles_from_folder, B.ENDORSEMENT_BODY_STYLES_SQL),
     (B.injury_severity_by_age_band_from_folder, B.INJURY_SEVERITY_BY_AGE_BAND_SQL),
     (B.vehicle_age_profile_from_folder, B.VEHICLE_AGE_PROFILE_SQL),
 ]
