@@ -152,3 +152,15 @@ def test_command_line_reads_a_config_file(spark, scratch_dir):
         json.dump({"input": data_folder("sf0.001"), "output": f"{scratch_dir}/out", "format": "parquet"}, f)
     main(["--config", config])
     assert sorted(os.listdir(f"{scratch_dir}/out")) == sorted(f"analytics_result_{i}" for i in range(1, 11))
+
+
+def test_config_file_rejects_unknown_settings(scratch_dir):
+    import json
+
+    from crashlens.plans.report import read_config
+
+    path = os.path.join(scratch_dir, "bad.json")
+    with open(path, "w") as f:
+        json.dump({"input": "a", "output": "b", "outptu": "c"}, f)
+    with pytest.raises(ValueError, match="outptu"):
+        read_config(path)
