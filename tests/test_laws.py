@@ -85,3 +85,14 @@ def test_fanout_rows_are_the_largest_pair_rows(t):
     summary = B.crash_casualty_summary(t.persons, t.units, t.charges, t.damages)
     top20 = sorted((r.pair_rows for r in summary.where(F.col("pair_rows") > 0).collect()), reverse=True)[:20]
     assert sorted((r.pair_rows for r in B.crash_fanout_top(t.persons, t.units).collect()), reverse=True) == top20
+
+
+def test_reported_lists_are_the_speeding_filter(t):
+    lists = B.top_colors_and_states(t.units).collect()
+    colors = {r.label for r in lists if r.list_name == "color"}
+    states = {r.label for r in lists if r.list_name == "state"}
+    kept = A.top_color_units(t.units)
+    expected = t.units.where(F.col("VEH_COLOR_ID").isin(*[c for c in colors if c is not None]))
+    expected = expected.where(F.col("VEH_LIC_STATE_ID").isin(*[s for s in states if s is not None]))
+    assert kept.count() == expected.count()
+    assert kept.exceptAll(expected).count() == 0
