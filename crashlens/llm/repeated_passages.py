@@ -24,14 +24,15 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm.text_spans import row_slices, running_hash, span_hash, text_slices
+from crashlens.llm.text_spans import mix, row_slices, running_hash, span_hash, text_slices
 
 GRAM = 32
 # Windows of a run are bucketed in steps of so many starts; their common core is longer the fewer there are.
-STEP = 12
+STEP = 23
 # Bytes of a text handled at once; the low bits of a hash that hold a position must have room for them.
 _PART = 4 << 20
 _PLACE = np.uint64((1 << 24) - 1)
@@ -93,15 +94,26 @@ def _unpacked(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def document_runs(docs: DataFrame, length: int) -> DataFrame:
-    """``anchor``, ``run``, ``doc_id`` and the packed ``span`` of every run."""
+    """``anchor``, ``run``, ``doc_id`` and the packed ``span`` of every run.
+
+    Of equal runs in a slice of the texts only the earliest keeps its anchor. The others are
+    known to be ``repeated`` and get a number of their own instead, so text that repeats one
+    phrase over and over does not send all its runs to one task.
+    """
 
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_slices(batches):
             doc, start, count, lead, anchor, run = anchored_runs(texts.data, texts.offsets, length)
-            columns = [anchor.view(np.int64), run.view(np.int64), texts.ids[doc], _packed(start, count, lead)]
-            yield pa.record_batch([pa.array(c) for c in columns], names=["anchor", "run", "doc_id", "span"])
+            ids = texts.ids[doc]
+            order = np.lexsort((start, ids, run))
+            repeated = np.zeros(len(run), bool)
+            repeated[order[1:]] = run[order[1:]] == run[order[:-1]]
+            own = mix(ids.astype(np.uint64) * np.uint64(1 << 24) + start.astype(np.uint64))
+            anchor = np.where(repeated, own, anchor)
+            columns = [anchor.view(np.int64), run.view(np.int64), ids, _packed(start, count, lead), repeated]
+            yield pa.record_batch([pa.array(c) for c in columns], names=["anchor", "run", "doc_id", "span", "repeated"])
 
-    return docs.mapInArrow(runs, "anchor long, run long, doc_id long, span long")
+    return docs.mapInArrow(runs, "anchor long, run long, doc_id long, span long, repeated boolean")
 
 
 def judged_runs(runs: DataFrame) -> DataFrame:
@@ -110,7 +122,7 @@ def judged_runs(runs: DataFrame) -> DataFrame:
     same_run = Window.partitionBy("anchor", "run").orderBy("doc_id", "span")
     judged = (
         runs.repartition("anchor")
-        .withColumn("_again", F.row_number().over(same_run) > 1)
+        .withColumn("_again", F.col("repeated") | (F.row_number().over(same_run) > 1))
         .withColumn("_shared", F.min("run").over(same_anchor) != F.max("run").over(same_anchor))
         .where("_again OR _shared")
     )
@@ -127,7 +139,7 @@ def open_strings(texts: DataFrame, length: int) -> DataFrame:
             for rows, data, at in row_slices(batch, max_bytes=1 << 20):
                 sums, raw = running_hash(data), data.tobytes()
                 spans = rows.column("open")
-                each = np.diff(np.asarray(spans.offsets))
+                each = pc.fill_null(pc.list_value_length(spans), 0).to_numpy()
                 start, count, lead = _unpacked(np.asarray(spans.flatten(), np.int64))
                 doc = np.repeat(np.arange(rows.num_rows), each)
                 anchor = at[:-1][doc] + start + lead
@@ -269,8 +281,9 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs of bytes), ``kept`` (bytes) per document."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     judged = judged_runs(document_runs(texts, length)).checkpoint()
-    strings = open_strings(texts.join(judged.where("size(open) > 0").select("doc_id", "open"), "doc_id"), length)
-    partly = repeated_spans(strings, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("partly")).checkpoint()
+    # Both joins take all texts by document, so Spark shuffles the texts once and reads them twice.
+    strings = open_strings(texts.join(judged.select("doc_id", "open"), "doc_id", "left"), length)
+    partly = repeated_spans(strings, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("partly"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
