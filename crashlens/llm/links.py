@@ -11,6 +11,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlens.sources.locations import new_run_folder
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows, computed once and kept as Parquet in the session's shared folder."""
+    to = new_run_folder(rows.sparkSession, "intermediate")
+    rows.write.parquet(to)
+    return rows.sparkSession.read.schema(rows.schema).parquet(to)
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (smallest id reachable) of every item in ``links`` (``a``, ``b``).
@@ -32,28 +41,50 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def linked_components(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def pairs_across(rows: DataFrame) -> DataFrame:
+    """All pairs (``a`` < ``b``) of items that share a ``key`` but belong to different components."""
+    other = rows.select("key", F.col("id").alias("b"), F.col("component").alias("_other"))
+    return rows.join(other, "key").where("id < b AND component != _other").select(F.col("id").alias("a"), "b").distinct()
+
+
+def linked_components(
+    members: DataFrame,
+    load: Callable[[DataFrame], DataFrame],
+    verify: Callable[[DataFrame], DataFrame],
+    candidates: Callable[[DataFrame], DataFrame] = pairs_across,
+) -> DataFrame:
     """Components of the items (``id``) that share a ``key`` and that ``verify`` confirms as similar.
 
-    ``verify`` takes candidate pairs (``a`` < ``b``) and returns those that are links. First
-    every item is compared with the smallest and the largest item of each of its keys; that
-    joins a family of near copies with a number of pairs in proportion to its size. Only keys
-    whose items then still belong to different components can hide further links, and only
-    pairs across components are compared for them. No link between components is lost.
+    ``load`` takes the ids that share a key and returns their ``text``. ``verify`` takes
+    candidate pairs (``a`` < ``b``) with both texts (``_left``, ``_right``) and returns those
+    that are links. First every item is compared with the central item of each of its keys: the one that shares keys
+    with most others, as the original of a family of near copies does. That joins a family
+    with a number of pairs in proportion to its size. Only keys whose items then still belong
+    to different components can hide further links; ``candidates`` names the pairs to compare
+    from those keys' rows (``key``, ``id``, ``component``). No link between components is lost.
     """
     by_key = Window.partitionBy("key")
-    shared = members.select("key", "id", F.min("id").over(by_key).alias("_first"), F.max("id").over(by_key).alias("_last"))
-    shared = shared.where("_first != _last").dropDuplicates(["key", "id"]).checkpoint()
-    ends = F.array(F.struct(F.least("id", "_first").alias("a"), F.greatest("id", "_first").alias("b")), F.struct(F.col("id").alias("a"), F.col("_last").alias("b")))
-    first = verify(shared.select(F.inline(ends)).where("a != b").distinct()).checkpoint()
+    shared = members.select("key", "id", F.count(F.lit(1)).over(by_key).alias("_n"))
+    shared = stored(shared.where("_n > 1").groupBy("key", "id").agg(F.max("_n").alias("_n")))
+    weight = shared.groupBy("id").agg(F.sum("_n").alias("_weight"))
+    centres = shared.join(weight, "id").groupBy("key").agg(F.max(F.struct("_weight", "id")).alias("_centre"), F.count(F.lit(1)).alias("_items"))
+    centres = stored(centres.where("_items > 1").select("key", F.col("_centre.id").alias("_centre"), "_items"))
+    texts = stored(load(shared.join(centres.select("key"), "key").select("id").distinct()))
+
+    def links(pairs: DataFrame) -> DataFrame:
+        left = texts.select(F.col("id").alias("a"), F.col("text").alias("_left"))
+        right = texts.select(F.col("id").alias("b"), F.col("text").alias("_right"))
+        return verify(pairs.join(left, "a").join(right, "b").select("a", "b", "_left", "_right")).checkpoint()
+
+    starred = shared.join(centres, "key").where("id != _centre")
+    first = links(starred.select(F.least("id", "_centre").alias("a"), F.greatest("id", "_centre").alias("b")).distinct())
     groups = connected_components(first)
 
-    placed = shared.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    open_keys = placed.groupBy("key").agg(F.count(F.lit(1)).alias("_n"), F.min("component").alias("_low"), F.max("component").alias("_high"))
-    left = placed.join(open_keys.where("_n > 2 AND _low != _high").select("key"), "key").checkpoint()
+    placed = shared.join(centres.where("_items > 2").select("key"), "key").join(groups, "id", "left")
+    placed = placed.select("key", "id", F.coalesce("component", "id").alias("component"))
+    mixed = placed.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low != _high")
+    left = stored(placed.join(mixed.select("key"), "key"))
     if left.isEmpty():
         return groups
-    other = left.select("key", F.col("id").alias("b"), F.col("component").alias("_other"))
-    across = left.join(other, "key").where("id < b AND component != _other").select(F.col("id").alias("a"), "b").distinct()
-    more = verify(across).checkpoint()
+    more = links(candidates(left))
     return groups if more.isEmpty() else connected_components(first.union(more))

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.links import linked_components
+from crashlens.llm.links import linked_components, stored
 from crashlens.llm.text_spans import Texts, bytes_and_offsets, hashed_words, mix, shingle_hashes, text_slices
 from crashlens.operators.joins import join_per_key_split_hot
 
@@ -105,15 +105,60 @@ class Subsets:
         return np.concatenate(numbers), np.concatenate(keys)
 
 
+def parity_sketch(elements: np.ndarray) -> bytes:
+    """Which of 2^k hash buckets hold an odd number of elements, about two buckets per element.
+
+    Two sketches differ in at most as many buckets as the sets have elements not in common.
+    """
+    buckets = 1 << max(6, int(2 * len(elements) - 1).bit_length())
+    odd = np.bincount((mix(elements) & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").tobytes()
+
+
 def document_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``set_id`` of every document."""
+    """``doc_id``, ``n_shingles``, ``set_id`` and parity ``sketch`` of every document."""
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_slices(batches):
             elements, bounds = shingle_sets(texts, words)
-            yield pa.record_batch([pa.array(texts.ids), pa.array(np.diff(bounds)), pa.array(set_ids(elements, bounds))], names=["doc_id", "n_shingles", "set_id"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, "doc_id long, n_shingles long, set_id long")
+            sketches = pa.array([parity_sketch(elements[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+            columns = [pa.array(texts.ids), pa.array(np.diff(bounds)), pa.array(set_ids(elements, bounds)), sketches]
+            yield pa.record_batch(columns, names=["doc_id", "n_shingles", "set_id", "sketch"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, "doc_id long, n_shingles long, set_id long, sketch binary")
+
+
+def possible_pairs(rows: DataFrame, sketches: DataFrame, percent: int, block: int = 2048) -> DataFrame:
+    """Pairs across components, within a key, whose sketches do not rule out a link.
+
+    The items of a key are dealt to blocks of about ``block``, and each pair of blocks is
+    compared on its own, so a large key is spread over tasks that each hold two blocks.
+    """
+    sizes = rows.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_blocks"))
+    dealt = rows.join(sizes, "key").join(sketches, "id").withColumn("_own", F.pmod(F.xxhash64("id"), F.col("_blocks")).cast("int"))
+    dealt = dealt.withColumn("_with", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    dealt = dealt.select("key", F.least("_own", "_with").alias("low"), F.greatest("_own", "_with").alias("high"), "id", "component", "n_shingles", "sketch", "_own")
+
+    def compare(keys: tuple, table: pa.Table) -> pa.Table:
+        ids, component, size, own = (table.column(c).to_numpy() for c in ("id", "component", "n_shingles", "_own"))
+        sketch = table.column("sketch").to_pylist()
+        shortest = min(map(len, sketch))
+        bits = np.empty((len(ids), shortest // 8), np.uint64)
+        for i, s in enumerate(sketch):
+            bits[i] = np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, shortest // 8), axis=0)
+        found: list[np.ndarray] = [np.empty((0, 2), np.int64)]
+        for i in range(len(ids)):
+            to = (component != component[i]) & (ids > ids[i])
+            if keys[1].as_py() != keys[2].as_py():
+                to &= own != own[i]
+            to = np.flatnonzero(to & (np.minimum(size, size[i]) * 100 >= percent * np.maximum(size, size[i])))
+            apart = np.bitwise_count(bits[to] ^ bits[i]).sum(axis=1, dtype=np.int64)
+            to = to[apart * (100 + percent) <= (100 - percent) * (size[to] + size[i])]
+            found.append(np.stack([np.full(len(to), ids[i]), ids[to]], axis=1))
+        pairs = np.concatenate(found)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return dealt.groupBy("key", "low", "high").applyInArrow(compare, "a long, b long").distinct()
 
 
 def subset_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -135,8 +180,8 @@ def subset_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(index, "key long, id long")
 
 
-def verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose sets overlap enough; ``texts`` has one ``text`` per set ``id``."""
+def verified(pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose texts' sets overlap enough."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,23 +197,27 @@ def verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
                     linked.append(both > 0 and 100 * both >= percent * (len(x) + len(y) - both))
                 yield some.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    left = texts.select(F.col("id").alias("a"), F.col("text").alias("_left"))
-    right = texts.select(F.col("id").alias("b"), F.col("text").alias("_right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "_left", "_right").mapInArrow(compare, "a long, b long")
+    return pairs.mapInArrow(compare, "a long, b long")
 
 
 def ngram_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest document reachable by links) of every document."""
-    sets = document_sets(docs, words).checkpoint()
-    per_set = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("_doc"), F.count(F.lit(1)).alias("_copies")).checkpoint()
-
-    def check(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.checkpoint()
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-        wanted = per_set.join(ids, "set_id").select(F.col("_doc").alias("doc_id"), F.col("set_id").alias("id"))
-        return verified(pairs, docs.select("doc_id", "text").join(wanted, "doc_id").select("id", "text"), words, percent)
-
-    groups = linked_components(subset_keys(docs, words, percent), check)
+    described = stored(document_sets(docs, words))
+    sets = described.drop("sketch")
+    per_set = described.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("_doc"), F.count(F.lit(1)).alias("_copies"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
+    per_set = stored(per_set)
+
+    def texts_of(ids: DataFrame) -> DataFrame:
+        wanted = per_set.join(ids.withColumnRenamed("id", "set_id"), "set_id").select(F.col("_doc").alias("doc_id"), F.col("set_id").alias("id"))
+        return docs.select("doc_id", "text").join(wanted, "doc_id").select("id", "text")
+
+    sketches = per_set.select(F.col("set_id").alias("id"), "n_shingles", "sketch")
+    groups = linked_components(
+        subset_keys(docs, words, percent),
+        texts_of,
+        lambda pairs: verified(pairs, words, percent),
+        lambda rows: possible_pairs(rows, sketches, percent),
+    )
     placed = per_set.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = placed.groupBy("component").agg(F.min("_doc").alias("component_id"))
     named = placed.join(smallest, "component").select("set_id", "_copies", "component_id").checkpoint()
