@@ -67,8 +67,9 @@ def build_dictionary(pages: DataFrame, max_pages: int = 400, dictionary_bytes: i
     """
     text = F.coalesce(F.col("html"), F.lit(""))
     start = F.greatest(F.lit(1), ((F.length(text) - max_page_bytes) / 2).cast("int"))
-    some = pages.select("page_id", F.substring(text, start, F.lit(max_page_bytes)).alias("part")).where("part != ''")
-    samples = [r.part.encode() for r in some.orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages).collect()]
+    chosen = pages.where("html != ''").select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages)
+    some = pages.join(F.broadcast(chosen), "page_id").select("page_id", F.substring(text, start, F.lit(max_page_bytes)).alias("part"))
+    samples = [r.part.encode() for r in some.orderBy("page_id").collect()]
     try:
         return zstandard.train_dictionary(min(dictionary_bytes, max(256, sum(map(len, samples)) // 8)), samples).as_bytes()
     except (zstandard.ZstdError, ValueError):
