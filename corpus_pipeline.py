@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.llm import packing, quality
+from crashlens.llm import benchmark_leaks, ngram_join, packing, quality, repeated_lines
 from crashlens.sources.locations import new_run_folder
 
 
@@ -20,6 +20,21 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return quality.keep_good(docs, model)
 
 
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Take out lines that stand in an earlier document; whole copies go with all their lines."""
+    return repeated_lines.without_repeated_lines(docs)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each group of near copies."""
+    return ngram_join.keep_one_per_group(docs)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Leave out documents that hold a benchmark passage."""
+    return benchmark_leaks.without_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
 def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut the texts into pieces and assign them to training batches."""
     return packing.packed_batches(spark, docs, os.environ["TOKENIZER_DIR"])
@@ -27,6 +42,9 @@ def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 STAGES = [
     ("quality classifier", drop_low_quality),
+    ("line dedup", drop_repeated_lines),
+    ("n-gram Jaccard join", drop_near_copies),
+    ("benchmark decontamination", drop_benchmark_leaks),
     ("packing", pack_documents),
 ]
 
