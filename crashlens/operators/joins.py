@@ -106,6 +106,7 @@ def pair_counts(
     key: str | Sequence[str] = "CRASH_ID",
     name: str = "pairs",
     keys_name: str | None = None,
+    exact: bool = False,
 ) -> DataFrame:
     """Size of the inner join of all ``sides`` on ``key``, grouped by the sides' labels.
 
@@ -114,7 +115,8 @@ def pair_counts(
     it. This equals ``join(...).groupBy(labels).count()`` over the plain join but costs
     only the per-key counts. Label columns must be distinct across sides. With no labels
     at all the result is one row, 0 when the join would be empty. With ``keys_name`` the
-    result also counts the distinct keys behind each combination.
+    result also counts the distinct keys behind each combination. ``exact`` keeps ``name`` a
+    ``decimal(38,0)``, for rankings that only compare the counts and never return them.
     """
     if len(sides) < 2:
         raise ValueError("pair_counts needs at least two sides")
@@ -137,4 +139,4 @@ def pair_counts(
         out = joined.groupBy(*labels).agg(F.sum(product).alias(name), *extra)
     else:
         out = joined.agg(F.coalesce(F.sum(product), F.lit(0)).alias(name), *extra)
-    return out.withColumn(name, checked_bigint(F.col(name), name))
+    return out if exact else out.withColumn(name, checked_bigint(F.col(name), name))

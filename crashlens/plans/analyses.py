@@ -68,7 +68,7 @@ def fatal_no_airbag_make_pairs(persons: DataFrame, units: DataFrame) -> DataFram
     """Per make: same-crash pairs of a killed driver without airbag and a car."""
     killed = persons.where(P.is_killed_driver_without_airbag())
     cars = units.where(P.is_car())
-    return pair_counts([(killed, ()), (cars, "VEH_MAKE_ID")], name="pairs")
+    return pair_counts([(killed, ()), (cars, "VEH_MAKE_ID")], name="pairs", exact=True)
 
 
 def fatal_no_airbag_makes(persons: DataFrame, units: DataFrame, k: int = 5) -> DataFrame:
@@ -171,7 +171,7 @@ def ethnicity_body_style_pairs(persons: DataFrame, units: DataFrame) -> DataFram
     """Same-crash pairs of informative body styles and ethnicities, per combination."""
     styles = units.where(P.is_informative_body_style())
     people = persons.where(P.is_informative_ethnicity())
-    return pair_counts([(styles, "VEH_BODY_STYL_ID"), (people, "PRSN_ETHNICITY_ID")], name="pair_count")
+    return pair_counts([(styles, "VEH_BODY_STYL_ID"), (people, "PRSN_ETHNICITY_ID")], name="pair_count", exact=True)
 
 
 def top_ethnicity_by_body_style(persons: DataFrame, units: DataFrame) -> DataFrame:
@@ -203,7 +203,7 @@ def alcohol_zip_pairs(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Per ZIP code: same-crash pairs of persons with that ZIP and alcohol-related units."""
     zips = persons.where(F.col("DRVR_ZIP").isNotNull())
     alcohol = units.where(P.is_alcohol_related())
-    return pair_counts([(zips, "DRVR_ZIP"), (alcohol, ())], name="pairs")
+    return pair_counts([(zips, "DRVR_ZIP"), (alcohol, ())], name="pairs", exact=True)
 
 
 def alcohol_zip_codes(persons: DataFrame, units: DataFrame, k: int = 5) -> DataFrame:
@@ -284,7 +284,7 @@ def speeding_make_triples(persons: DataFrame, units: DataFrame, charges: DataFra
     with a top colour and a top plate state."""
     licensed = persons.where(P.has_valid_license())
     speeding = charges.where(P.is_speeding_charge())
-    return pair_counts([(licensed, ()), (speeding, ()), (top_color_units(units), "VEH_MAKE_ID")], name="triples")
+    return pair_counts([(licensed, ()), (speeding, ()), (top_color_units(units), "VEH_MAKE_ID")], name="triples", exact=True)
 
 
 def speeding_makes(persons: DataFrame, units: DataFrame, charges: DataFrame, k: int = 5) -> DataFrame:

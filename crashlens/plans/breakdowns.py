@@ -227,7 +227,8 @@ GROUP BY u.VEH_MAKE_ID
 
 def ethnicity_counts_by_body_style(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Same-crash pair counts of every informative body style and ethnicity."""
-    return ethnicity_body_style_pairs(persons, units)
+    pairs = ethnicity_body_style_pairs(persons, units)
+    return pairs.withColumn("pair_count", checked_bigint(F.col("pair_count"), "pair_count"))
 
 
 ETHNICITY_COUNTS_BY_BODY_STYLE_SQL = """

@@ -1,6 +1,6 @@
 """Estimates with stated error bounds, for questions where exact answers cost more.
 
-Distinct counts use HyperLogLog++ sketches and quantiles the Greenwald-Khanna summary of
+Distinct counts use HyperLogLog sketches and quantiles the Greenwald-Khanna summary of
 ``percentile_approx``; both are mergeable aggregates, so each task builds a small sketch
 and only sketches cross the shuffle, whatever the group sizes.
 """
@@ -13,19 +13,19 @@ from pyspark.sql import functions as F
 from crashlens.operators.ranking import top_k
 from crashlens.sources.tables import CrashTables
 
-# Relative standard deviation of the distinct-count sketch. At 1% the sketch has 2^14
-# registers (16 KiB per group) and results stay well within 5% of the exact count.
-DISTINCT_RSD = 0.01
+# Binary logarithm of the distinct-count sketch's size. At 14 the standard error is below 1%,
+# and small groups are counted almost exactly because their values are listed.
+DISTINCT_SKETCH_SIZE = 14
 
 # Accuracy of the quantile summary: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_crashes_by_state(persons: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_crashes_by_state(persons: DataFrame, sketch_size: int = DISTINCT_SKETCH_SIZE) -> DataFrame:
     """Per driver licence state: exact person rows and an estimate of distinct crashes."""
     return persons.groupBy("DRVR_LIC_STATE_ID").agg(
         F.count(F.lit(1)).alias("person_rows"),
-        F.approx_count_distinct("CRASH_ID", rsd).cast("double").alias("approx_crashes"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("CRASH_ID", sketch_size)).cast("double").alias("approx_crashes"),
     )
 
 

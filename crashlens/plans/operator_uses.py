@@ -192,10 +192,8 @@ def join_three_way_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     charges = J.keyed_counts(t.charges.where(P.is_speeding_charge()), "CRASH_ID", name="speeding_charges")
     units = J.keyed_counts(t.units, "CRASH_ID", name="units")
     joined = J.join_three_way(persons, charges, units, "CRASH_ID")
-    triples = A.checked_bigint(
-        F.col("licensed_persons").cast("decimal(38,0)") * F.col("speeding_charges") * F.col("units"), "triples"
-    )
-    return joined.withColumn("triples", triples)
+    triples = F.col("licensed_persons").cast("decimal(38,0)") * F.col("speeding_charges") * F.col("units")
+    return joined.withColumn("triples", triples.cast("decimal(38,0)"))
 
 
 JOIN_THREE_WAY_SQL = f"""

@@ -386,7 +386,7 @@ def placeholder_crash_share(tables: CrashTables, placeholder: int = PLACEHOLDER_
                 F.lit(name).alias("table_name"),
                 "total_rows",
                 "placeholder_rows",
-                (F.col("placeholder_rows").cast("double") / F.col("total_rows")).alias("placeholder_share"),
+                F.try_divide(F.col("placeholder_rows").cast("double"), F.col("total_rows")).alias("placeholder_share"),
             )
         )
     out = parts[0]
@@ -398,7 +398,7 @@ def placeholder_crash_share(tables: CrashTables, placeholder: int = PLACEHOLDER_
 PLACEHOLDER_CRASH_SHARE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, CAST(COUNT(*) AS BIGINT) AS total_rows,"
     f" CAST(COUNT(*) FILTER (WHERE CRASH_ID = {PLACEHOLDER_CRASH_ID}) AS BIGINT) AS placeholder_rows,"
-    f" CAST(COUNT(*) FILTER (WHERE CRASH_ID = {PLACEHOLDER_CRASH_ID}) AS DOUBLE) / COUNT(*) AS placeholder_share"
+    f" CAST(COUNT(*) FILTER (WHERE CRASH_ID = {PLACEHOLDER_CRASH_ID}) AS DOUBLE) / NULLIF(COUNT(*), 0) AS placeholder_share"
     f" FROM {name}"
     for name in TB.TABLE_NAMES
 )
@@ -410,13 +410,13 @@ def placeholder_crash_share_from_folder(spark: SparkSession, folder: str) -> Dat
 
 # Charge text --------------------------------------------------------------------------------
 
-# Classes of charge text, tested in this order on the lower-cased text; the first match wins.
-CHARGE_CLASSES: tuple[tuple[str, tuple[str, ...]], ...] = (
-    ("speeding", ("speeding",)),
-    ("other_speed", ("speed",)),
-    ("seat_belt", ("seat belt", "seatbelt")),
-    ("alcohol", ("intoxicated", "alcohol", "dwi", "dui")),
-    ("license", ("license", "licence")),
+# Patterns of charge text, tested in this order on the lower-cased text; the first match wins.
+CHARGE_CLASSES: tuple[tuple[str, str], ...] = (
+    ("speeding", "speeding"),
+    ("other_speed", "speed"),
+    ("seat_belt", "seat ?belt"),
+    ("alcohol", r"intoxicated|alcohol|\b(dwi|dui)\b"),
+    ("license", "licen[sc]e"),
 )
 
 # Charge texts longer than this many characters are narratives rather than charge labels.
@@ -427,8 +427,8 @@ def charge_class() -> F.Column:
     """Class of ``CHARGE``: null, one of :data:`CHARGE_CLASSES`, narrative or other."""
     text = F.lower(F.col("CHARGE"))
     expr = F.when(F.col("CHARGE").isNull(), F.lit("null"))
-    for name, words in CHARGE_CLASSES:
-        expr = expr.when(P.any_of(text.contains(w) for w in words), F.lit(name))
+    for name, pattern in CHARGE_CLASSES:
+        expr = expr.when(text.rlike(pattern), F.lit(name))
     return expr.when(F.length("CHARGE") > NARRATIVE_CHARS, F.lit("narrative")).otherwise(F.lit("other"))
 
 
@@ -449,9 +449,8 @@ def charge_text_profile(charges: DataFrame) -> DataFrame:
 
 def _charge_class_sql() -> str:
     cases = ["WHEN CHARGE IS NULL THEN 'null'"]
-    for name, words in CHARGE_CLASSES:
-        test = " OR ".join(f"contains(lower(CHARGE), '{w}')" for w in words)
-        cases.append(f"WHEN {test} THEN '{name}'")
+    for name, pattern in CHARGE_CLASSES:
+        cases.append(f"WHEN regexp_matches(lower(CHARGE), '{pattern}') THEN '{name}'")
     cases.append(f"WHEN length(CHARGE) > {NARRATIVE_CHARS} THEN 'narrative'")
     return "CASE " + " ".join(cases) + " ELSE 'other' END"
 

@@ -36,6 +36,8 @@ READ_OPTIONS = {
     "nullValue": "",
     "emptyValue": _EMPTY_MARK,
     "mode": "PERMISSIVE",
+    # Part files whose headers differ fail instead of being read in the first one's order.
+    "enforceSchema": "false",
 }
 
 WRITE_OPTIONS = {
@@ -66,7 +68,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Load a CSV file or folder with a header, inferring column types from the data."""
     if not path:
         raise ValueError("a CSV path is required")
-    return spark.read.options(header="true", inferSchema="true").csv(path)
+    return spark.read.options(header="true", inferSchema="true", multiLine="true", quote='"', escape='"').csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
@@ -75,11 +77,11 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> Da
     With ``multi_line`` (the default) quoted fields may contain line breaks; each file is
     then parsed by one task, so large extracts should arrive as many files. Extracts known
     to hold no line breaks inside fields can pass ``multi_line=False``, which lets Spark
-    split every file across tasks.
+    split every file across tasks; a line break inside a field then fails the read.
     """
     if not path:
         raise ValueError("a CSV path is required")
-    raw = spark.read.options(**{**READ_OPTIONS, "multiLine": str(multi_line).lower()}).csv(path)
+    raw = spark.read.options(**{**READ_OPTIONS, "multiLine": str(multi_line).lower(), "mode": "PERMISSIVE" if multi_line else "FAILFAST"}).csv(path)
     return raw.select(
         *[F.when(F.col(f"`{c}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns]
     )

@@ -16,6 +16,7 @@ scans.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +25,7 @@ from crashlens.plans.analyses import ANALYSES
 from crashlens.plans.report import analysis_results, write_results
 from crashlens.sources import tables as TB
 from crashlens.sources.locations import new_run_folder
-from crashlens.streaming.sources import read_rows_stream, start
+from crashlens.streaming.sources import read_rows_stream, start, table_source
 
 STREAMED_TABLES = (TB.PERSONS, TB.UNITS, TB.CHARGES, TB.DAMAGES)
 
@@ -89,9 +90,18 @@ def refresh_results(
     return out
 
 
+def summary_is_whole(spark: SparkSession, summary: str) -> bool:
+    """Whether the summary lists all results; a stop while it was replaced leaves it missing or short."""
+    try:
+        return spark.read.parquet(summary).count() == len(ANALYSES)
+    except AnalysisException:
+        return False
+
+
 def apply_batch(spark: SparkSession, arrived: str, results: str, summary: str):
     """The ``foreachBatch`` function: store the batch's rows, then refresh the results
-    that depend on the tables the batch brought rows for (all results on the first batch)."""
+    that depend on the tables the batch brought rows for (all results on the first batch, and
+    after a stop that left no whole summary)."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -103,7 +113,8 @@ def apply_batch(spark: SparkSession, arrived: str, results: str, summary: str):
         finally:
             batch.unpersist()
         changed = {t for t in STREAMED_TABLES if present[t] > 0}
-        refresh_results(spark, arrived, results, summary, None if batch_id == 0 else changed)
+        known = batch_id > 0 and summary_is_whole(spark, summary)
+        refresh_results(spark, arrived, results, summary, changed if known else None)
 
     return apply
 
@@ -141,9 +152,8 @@ def continuous_crash_report_from_folder(spark: SparkSession, folder: str) -> Dat
     work = new_run_folder(spark, "continuous_report")
     query = start_continuous_report(
         spark,
-        {t: folder for t in STREAMED_TABLES},
+        {t: table_source(folder, t) for t in STREAMED_TABLES},
         work,
-        file_globs={t: f"{t}.parquet" for t in STREAMED_TABLES},
     )
     query.awaitTermination()
     return spark.read.parquet(f"{work}/summary")

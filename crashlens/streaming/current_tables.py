@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crashlens.operators.versions import latest_versions
 from crashlens.sources import tables as TB
 from crashlens.sources.locations import new_run_folder
-from crashlens.streaming.sources import read_rows_stream, replace_table, start
+from crashlens.streaming.sources import read_rows_stream, replace_table, start, table_source
 
 
 def current_versions(rows: DataFrame, table: str) -> DataFrame:
@@ -48,7 +48,7 @@ def start_current_table(
 
 def _run(spark: SparkSession, folder: str, table: str, job: str) -> DataFrame:
     run = new_run_folder(spark, job)
-    query = start_current_table(spark, folder, table, f"{run}/table", f"{run}/checkpoint", file_glob=f"{table}.parquet")
+    query = start_current_table(spark, table_source(folder, table), table, f"{run}/table", f"{run}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{run}/table")
 

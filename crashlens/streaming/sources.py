@@ -15,6 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 from crashlens.sources.tables import schema_of
 
 
+def table_source(folder: str, table: str) -> str:
+    """A path pattern for ``<folder>/<table>.parquet``, be it one file or a folder of part files.
+
+    A stream takes a plain path for a folder; a pattern matches either.
+    """
+    return f"{folder.rstrip('/')}/{table}.parque[t]"
+
+
 def read_rows_stream(
     spark: SparkSession,
     folder: str,

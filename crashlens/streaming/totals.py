@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crashlens.operators.aggregates import count_where, sum_or_null
 from crashlens.sources import tables as TB
 from crashlens.sources.locations import new_run_folder
-from crashlens.streaming.sources import read_rows_stream, replace_table, start
+from crashlens.streaming.sources import read_rows_stream, replace_table, start, table_source
 
 
 def casualty_totals_by_state(units: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def start_totals(
 
 def _run(spark: SparkSession, folder: str, table: str, job: str) -> DataFrame:
     run = new_run_folder(spark, job)
-    query = start_totals(spark, folder, table, f"{run}/totals", f"{run}/checkpoint", file_glob=f"{table}.parquet")
+    query = start_totals(spark, table_source(folder, table), table, f"{run}/totals", f"{run}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{run}/totals")
 
