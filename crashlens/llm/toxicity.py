@@ -88,13 +88,17 @@ def score_chain(docs: DataFrame, models: Sequence[linear_models.LinearModel], ca
     return docs.select("doc_id", "text").mapInArrow(scores, f"doc_id {kind}, " + ", ".join(f"`{c}` double" for c in categories))
 
 
-def category_labels(docs: DataFrame, labels: DataFrame, words: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Add narrower categories to the overall ``toxic`` label: toxic rows that hold one of the words."""
+def category_labels(docs: DataFrame, labels: DataFrame, words: Mapping[str, Sequence[str]], max_rows: int = 8000) -> DataFrame:
+    """Add narrower categories to the overall ``toxic`` label: toxic rows that hold one of the words.
+
+    Covers the ``max_rows`` labelled ids with the smallest hash, the rows that a chain is fitted on.
+    """
 
     def holds(some: Sequence[str]) -> Column:
         return F.coalesce(F.col("text"), F.lit("")).rlike(r"(?i)\b(" + "|".join(some) + r")\b")
 
-    texts = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
+    some = labels.select("doc_id", "toxic").dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    texts = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id")
     return texts.select("doc_id", *[((F.col("toxic") == 1) & holds(w)).cast("int").alias(c) for c, w in words.items()], "toxic")
 
 
