@@ -89,10 +89,13 @@ def gradient_steps(weights: np.ndarray, squares: np.ndarray, features: np.ndarra
     """One pass of adaptive gradient steps over the tokens, in place."""
     for low in range(0, len(classes), _BATCH):
         some, target = features[:, low : low + _BATCH], classes[low : low + _BATCH]
-        error = np.exp(class_logits(weights, some))
+        error = weights[some[0]] + weights[some[1]] + weights[some[2]]
+        np.exp(error - error.max(axis=1, keepdims=True), out=error)
+        error /= error.sum(axis=1, keepdims=True)
         error[np.arange(len(target)), target] -= 1
         for kind in some:
-            order = np.argsort(kind, kind="stable")
+            # Of 16-bit numbers numpy makes a radix sort.
+            order = np.argsort(kind.astype(np.uint16), kind="stable")
             edge = np.flatnonzero(np.concatenate([[True], np.diff(kind[order]) != 0]))
             rows, total = kind[order[edge]], np.add.reduceat(error[order], edge)
             squares[rows] += total**2
