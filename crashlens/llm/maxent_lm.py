@@ -78,28 +78,36 @@ def features_of(tokens: Tokens) -> np.ndarray:
     return np.stack([(mix(k) % np.uint64(FEATURES)).astype(np.int32) for k in kinds])
 
 
+def _summed(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Per class and token, the sum of its features' weights, less the greatest of the token."""
+    logits = weights.take(features[0], axis=1)
+    logits += weights.take(features[1], axis=1)
+    logits += weights.take(features[2], axis=1)
+    logits -= logits.max(axis=0)
+    return logits
+
+
 def class_logits(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Log-probabilities of all classes for each token."""
-    logits = weights[features[0]] + weights[features[1]] + weights[features[2]]
-    logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    """Log-probabilities of all classes (rows) for each token (columns)."""
+    logits = _summed(weights, features)
+    return logits - np.log(np.exp(logits).sum(axis=0))
 
 
 def gradient_steps(weights: np.ndarray, squares: np.ndarray, features: np.ndarray, classes: np.ndarray, rate: float) -> None:
     """One pass of adaptive gradient steps over the tokens, in place."""
+    total = np.empty_like(weights)
     for low in range(0, len(classes), _BATCH):
         some, target = features[:, low : low + _BATCH], classes[low : low + _BATCH]
-        error = weights[some[0]] + weights[some[1]] + weights[some[2]]
-        np.exp(error - error.max(axis=1, keepdims=True), out=error)
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(target)), target] -= 1
-        for kind in some:
-            # Of 16-bit numbers numpy makes a radix sort.
-            order = np.argsort(kind.astype(np.uint16), kind="stable")
-            edge = np.flatnonzero(np.concatenate([[True], np.diff(kind[order]) != 0]))
-            rows, total = kind[order[edge]], np.add.reduceat(error[order], edge)
-            squares[rows] += total**2
-            weights[rows] -= rate * total / np.sqrt(squares[rows] + 1e-6)
+        error = _summed(weights, some)
+        np.exp(error, out=error)
+        error /= error.sum(axis=0)
+        error[target, np.arange(len(target))] -= 1
+        for kind in some.astype(np.int64):
+            # Features that do not occur get 0, which changes nothing.
+            for row, errors in zip(total, error):
+                row[:] = np.bincount(kind, errors, FEATURES)
+            squares += total**2
+            weights -= rate * total / np.sqrt(squares + 1e-6)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -200,27 +208,26 @@ def count_words(docs: DataFrame, most_frequent: int = 1 << 16) -> tuple[Counts,
 
 
 def train(training: DataFrame, class_mass: np.ndarray, rounds: int = 2, rate: float = 0.3) -> np.ndarray:
-    """Class weights per feature, from ``rounds`` rounds of gradient updates over all texts.
+    """Feature weights per class, from ``rounds`` rounds of gradient updates over all texts.
 
     They start at the classes' overall shares, which features never seen then still give.
     """
-    weights = np.tile((np.log(class_mass / class_mass.sum()) / 3).astype(np.float32), (FEATURES, 1))
-    block = FEATURES // 16
+    weights = np.repeat((np.log(class_mass / class_mass.sum()) / 3).astype(np.float32)[:, None], FEATURES, axis=1)
     for _ in range(rounds):
         shared = training.sparkSession.sparkContext.broadcast(weights)
 
         def update(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, squares, seen = shared.value.copy(), np.full((FEATURES, CLASSES), 10, np.float32), 0
+            own, squares, seen = shared.value.copy(), np.full((CLASSES, FEATURES), 10, np.float32), 0
             for texts in text_slices(batches):
                 tokens = tokens_of(texts)
                 gradient_steps(own, squares, features_of(tokens), tokens.classes, rate)
                 seen += len(tokens.hashes)
             if seen:
-                parts = [own[i * block : (i + 1) * block].tobytes() for i in range(16)]
+                parts = [part.tobytes() for part in own.reshape(16, -1)]
                 yield pa.record_batch([pa.array(range(16), pa.int32()), pa.array([seen] * 16, pa.int64()), pa.array(parts, pa.binary())], names=["block", "seen", "part"])
 
         def average(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total, seen, number = np.zeros(block * CLASSES), 0, 0
+            total, seen, number = np.zeros(FEATURES * CLASSES // 16), 0, 0
             for batch in parts:
                 for number, n, part in zip(*(batch.column(c).to_pylist() for c in ("block", "seen", "part"))):
                     total += n * np.frombuffer(part, np.float32)
@@ -230,7 +237,7 @@ def train(training: DataFrame, class_mass: np.ndarray, rounds: int = 2, rate: fl
         updated = training.select("doc_id", "text").mapInArrow(update, "block int, seen long, part binary")
         weights = weights.copy()
         for row in updated.groupBy("block").applyInArrow(average, "block int, part binary").collect():
-            weights[row.block * block : (row.block + 1) * block] = np.frombuffer(row.part, np.float32).reshape(block, CLASSES)
+            weights.reshape(16, -1)[row.block] = np.frombuffer(row.part, np.float32)
     return weights
 
 
@@ -247,7 +254,7 @@ def score(docs: DataFrame, counts: Counts, rare: DataFrame, weights: np.ndarray)
             chosen = np.empty(len(tokens.hashes))
             for low in range(0, len(chosen), _BATCH):
                 some = tokens.classes[low : low + _BATCH]
-                chosen[low : low + _BATCH] = class_logits(weights, features[:, low : low + _BATCH])[np.arange(len(some)), some]
+                chosen[low : low + _BATCH] = class_logits(weights, features[:, low : low + _BATCH])[some, np.arange(len(some))]
             at = _places(counts.frequent, tokens.hashes)
             first = tokens.bounds[:-1]
             columns = {
