@@ -41,17 +41,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def pairs_across(rows: DataFrame) -> DataFrame:
-    """All pairs (``a`` < ``b``) of items that share a ``key`` but belong to different components."""
-    other = rows.select("key", F.col("id").alias("b"), F.col("component").alias("_other"))
-    return rows.join(other, "key").where("id < b AND component != _other").select(F.col("id").alias("a"), "b").distinct()
-
-
 def linked_components(
     members: DataFrame,
     load: Callable[[DataFrame], DataFrame],
     verify: Callable[[DataFrame], DataFrame],
-    candidates: Callable[[DataFrame], DataFrame] = pairs_across,
+    candidates: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
     """Components of the items (``id``) that share a ``key`` and that ``verify`` confirms as similar.
 
@@ -61,7 +55,7 @@ def linked_components(
     with most others, as the original of a family of near copies does. That joins a family
     with a number of pairs in proportion to its size. Only keys whose items then still belong
     to different components can hide further links; ``candidates`` names the pairs to compare
-    from those keys' rows (``key``, ``id``, ``component``). No link between components is lost.
+    from those keys' rows (``key``, ``id``, ``component``) and the texts. No link between components is lost.
     """
     by_key = Window.partitionBy("key")
     shared = members.select("key", "id", F.count(F.lit(1)).over(by_key).alias("_n"))
@@ -86,5 +80,5 @@ def linked_components(
     left = stored(placed.join(mixed.select("key"), "key"))
     if left.isEmpty():
         return groups
-    more = links(candidates(left))
+    more = links(candidates(left, texts))
     return groups if more.isEmpty() else connected_components(first.union(more))

@@ -216,7 +216,7 @@ def ngram_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
         subset_keys(docs, words, percent),
         texts_of,
         lambda pairs: verified(pairs, words, percent),
-        lambda rows: possible_pairs(rows, sketches, percent),
+        lambda rows, _: possible_pairs(rows, sketches, percent),
     )
     placed = per_set.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = placed.groupBy("component").agg(F.min("_doc").alias("component_id"))

@@ -4,8 +4,10 @@ Two lines are alike when at most ``edits`` bytes have to be inserted, deleted or
 turn one into the other. A line is cut into ``edits + 1`` segments; whatever the edits are,
 one segment of the shorter line stays whole and stands in the longer one, moved by no more
 than the edits before it. So each line is indexed under its own segments and probes for those
-of lines up to ``edits`` bytes shorter, at the few places where they can still lie. Candidate
-pairs are decided by a banded bit-parallel edit distance.
+of lines up to ``edits`` bytes shorter, at the few places where they can still lie. Where many
+lines share a segment but differ elsewhere, as edited copies of a long line do, they are
+indexed once more, under all that is left of a line without ``edits`` of its six parts.
+Candidate pairs are decided by a banded bit-parallel edit distance.
 
 Lines alike, directly or through others, form a class; its earliest occurrence stays
 (smallest document id, then line). Lines are compared without white space at their ends.
@@ -16,14 +18,15 @@ a few bytes only. NULL and empty texts have no lines.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.links import linked_components
-from crashlens.llm.text_spans import Texts, Words, find_words, mix, running_hash, span_hash, text_slices
+from crashlens.llm.links import linked_components, stored
+from crashlens.llm.text_spans import Texts, Words, find_words, mix, row_slices, running_hash, span_hash, text_slices
 
 _BREAK = np.zeros(256, bool)
 _BREAK[10] = True
@@ -62,6 +65,54 @@ def segment_keys(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits:
     return np.stack(columns, axis=1)
 
 
+def remainder_keys(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: int, parts: int = 6) -> tuple[np.ndarray, int]:
+    """Keys of what is left of each line without ``edits`` of its parts, one column each, and how many are its own.
+
+    All edits between two lines fall into ``edits`` parts of the shorter one. What stands
+    between those parts is in the other line too, moved by the edits before it. The first
+    columns are a line's own keys, the others its probes for lines that are shorter or have
+    moved parts.
+    """
+    size, columns = ends - starts, []
+    for shorter in range(edits + 1):
+        cuts = [(size - shorter) * part // parts for part in range(parts + 1)]
+        moves = [(0, *m, shorter) for m in product(range(-edits, edits + 1), repeat=edits - 1)] if edits else [(0,)]
+        # Of two lines of one length, one sees the other's first moved part further right.
+        moves = [m for m in moves if np.abs(np.diff(m)).sum() <= edits and (shorter or next(filter(None, m), 0) >= 0)]
+        for move in sorted(moves, key=lambda m: np.abs(m).sum()):
+            for number, out in enumerate(combinations(range(parts), edits)):
+                key, low = mix(((size - shorter) * 1024 + number).astype(np.uint64)), 0
+                for shift, part in zip(move, (*out, parts)):
+                    a, b = (starts + np.clip(at + shift, 0, size) for at in (low, cuts[part]))
+                    key = mix(key + span_hash(sums, a, b))
+                    low = cuts[min(part + 1, parts)]
+                columns.append(key)
+    return np.stack(columns, axis=1), len(list(combinations(range(parts), edits)))
+
+
+def close_pairs(rows: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """Pairs (``a`` < ``b``) of lines of different components that are equal but for ``edits`` of their parts."""
+
+    def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some, data, at in row_slices(batch):
+                keys, own = remainder_keys(running_hash(data), at[:-1], at[1:], edits)
+                order = np.argsort(keys, axis=1, kind="stable")
+                ordered = np.take_along_axis(keys, order, axis=1)
+                new = np.ones(keys.shape, bool)
+                new[:, 1:] = ordered[:, 1:] != ordered[:, :-1]
+                line, column = np.nonzero(new)
+                ids, components = (some.column(c).to_numpy()[line] for c in ("id", "component"))
+                columns = {"key": ordered[new].view(np.int64), "id": ids, "component": components, "own": order[line, column] < own}
+                yield pa.record_batch([pa.array(c) for c in columns.values()], names=list(columns))
+
+    lines = texts.join(rows.select("id", "component").distinct(), "id").select("id", "component", F.col("text").cast("string"))
+    keys = stored(lines.mapInArrow(index, "key long, id long, component long, own boolean"))
+    own = keys.where("own").select("key", F.col("id").alias("_id"), F.col("component").alias("_component"))
+    met = keys.join(own, "key").where("component != _component AND (NOT own OR id < _id)")
+    return met.select(F.least("id", "_id").alias("a"), F.greatest("id", "_id").alias("b")).distinct()
+
+
 def within_edits(a: bytes, b: bytes, edits: int) -> bool:
     """Whether the edit distance is at most ``edits`` (up to 31), looking only at a 64-bit band of diagonals.
 
@@ -147,6 +198,7 @@ def line_classes(docs: DataFrame, edits: int, min_bytes: int) -> DataFrame:
         texts.mapInArrow(index, "key long, id long"),
         lambda ids: texts.mapInArrow(spell, "id long, text binary").join(ids, "id").groupBy("id").agg(F.min("text").alias("text")),
         lambda pairs: pairs.mapInArrow(compare, "a long, b long"),
+        lambda rows, texts: close_pairs(rows, texts, edits),
     )
 
 

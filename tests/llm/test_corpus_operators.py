@@ -128,6 +128,24 @@ def test_repeated_lines(spark):
     assert repeated_lines.without_repeated_lines(docs).schema == docs.schema
 
 
+def test_lines_within_edits_share_what_is_left():
+    draw = random.Random(8)
+    for edits in (0, 1, 2, 3):
+        for _ in range(150):
+            one = [draw.choice("abcdefgh ") for _ in range(draw.randint(32, 70))]
+            two = list(one)
+            for _ in range(edits):
+                two[draw.randrange(len(two))] += draw.choice(["x", ""])
+                two[draw.randrange(len(two))] = draw.choice(["", "y"])
+            lines = ["".join(one).encode(), "".join(two).encode()]
+            if distance(*lines) > edits:
+                continue
+            at = np.cumsum([0, *map(len, lines)])
+            sums = repeated_lines.running_hash(np.frombuffer(b"".join(lines), np.uint8))
+            keys, own = repeated_lines.remainder_keys(sums, at[:-1], at[1:], edits)
+            assert set(keys[0, :own]) & set(keys[1]) or set(keys[1, :own]) & set(keys[0])
+
+
 def test_language_model_counts(spark):
     rows = texts(6)
     docs = frame(spark, rows).select("doc_id", "text").withColumn("held_out", maxent_lm.held_out(maxent_lm.F.col("doc_id")))
