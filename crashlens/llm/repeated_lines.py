@@ -90,8 +90,21 @@ def remainder_keys(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits
     return np.stack(columns, axis=1), len(list(combinations(range(parts), edits)))
 
 
+def pair_parities(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Per line, which of 64 hash buckets hold an odd number of its pairs of neighbouring bytes.
+
+    An edit changes at most four of these bits.
+    """
+    pairs = mix(data[:-1].astype(np.uint64) * np.uint64(256) + data[1:])
+    odd = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(np.uint64(1) << (pairs & np.uint64(63)))])
+    return odd[np.maximum(ends - 1, starts)] ^ odd[starts]
+
+
 def close_pairs(rows: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
-    """Pairs (``a`` < ``b``) of lines of different components that are equal but for ``edits`` of their parts."""
+    """Pairs (``a`` < ``b``) of lines of different components that are equal but for ``edits`` of their parts.
+
+    Pairs that differ in more pairs of neighbouring bytes than ``edits`` can change are left out.
+    """
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,13 +116,15 @@ def close_pairs(rows: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
                 new[:, 1:] = ordered[:, 1:] != ordered[:, :-1]
                 line, column = np.nonzero(new)
                 ids, components = (some.column(c).to_numpy()[line] for c in ("id", "component"))
-                columns = {"key": ordered[new].view(np.int64), "id": ids, "component": components, "own": order[line, column] < own}
+                parities = pair_parities(data, at[:-1], at[1:]).view(np.int64)[line]
+                columns = {"key": ordered[new].view(np.int64), "id": ids, "component": components, "own": order[line, column] < own, "odd": parities}
                 yield pa.record_batch([pa.array(c) for c in columns.values()], names=list(columns))
 
     lines = texts.join(rows.select("id", "component").distinct(), "id").select("id", "component", F.col("text").cast("string"))
-    keys = stored(lines.mapInArrow(index, "key long, id long, component long, own boolean"))
-    own = keys.where("own").select("key", F.col("id").alias("_id"), F.col("component").alias("_component"))
-    met = keys.join(own, "key").where("component != _component AND (NOT own OR id < _id)")
+    keys = stored(lines.mapInArrow(index, "key long, id long, component long, own boolean, odd long"))
+    own = keys.where("own").select("key", F.col("id").alias("_id"), F.col("component").alias("_component"), F.col("odd").alias("_odd"))
+    near = F.bit_count(F.col("odd").bitwiseXOR(F.col("_odd"))) <= 4 * edits
+    met = keys.join(own, "key").where("component != _component AND (NOT own OR id < _id)").where(near)
     return met.select(F.least("id", "_id").alias("a"), F.greatest("id", "_id").alias("b")).distinct()
 
 

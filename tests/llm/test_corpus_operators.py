@@ -141,7 +141,10 @@ def test_lines_within_edits_share_what_is_left():
             if distance(*lines) > edits:
                 continue
             at = np.cumsum([0, *map(len, lines)])
-            sums = repeated_lines.running_hash(np.frombuffer(b"".join(lines), np.uint8))
+            data = np.frombuffer(b"".join(lines), np.uint8)
+            one_odd, two_odd = repeated_lines.pair_parities(data, at[:-1], at[1:]).tolist()
+            assert (one_odd ^ two_odd).bit_count() <= 4 * edits
+            sums = repeated_lines.running_hash(data)
             keys, own = repeated_lines.remainder_keys(sums, at[:-1], at[1:], edits)
             assert set(keys[0, :own]) & set(keys[1]) or set(keys[1, :own]) & set(keys[0])
 
