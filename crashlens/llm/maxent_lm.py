@@ -80,9 +80,11 @@ def features_of(tokens: Tokens) -> np.ndarray:
 
 def _summed(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     """Per class and token, the sum of its features' weights, less the greatest of the token."""
-    logits = weights.take(features[0], axis=1)
-    logits += weights.take(features[1], axis=1)
-    logits += weights.take(features[2], axis=1)
+    # Feature numbers are all in range; "clip" only spares numpy a buffered copy.
+    logits, more = np.empty((2, len(weights), features.shape[1]), weights.dtype)
+    weights.take(features[0], axis=1, out=logits, mode="clip")
+    for kind in features[1:]:
+        logits += weights.take(kind, axis=1, out=more, mode="clip")
     logits -= logits.max(axis=0)
     return logits
 
