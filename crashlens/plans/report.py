@@ -12,7 +12,8 @@ Run as an application::
     spark-submit crashlens/plans/report.py --input <extracts> --output <tables> --load-only
 
 Input and output may also come from a JSON file (``--config``) or from the Spark settings
-``spark.crashlens.input`` and ``spark.crashlens.output``.
+``spark.crashlens.input`` and ``spark.crashlens.output``. The JSON file may instead give every
+extract and every result a path of its own, see :func:`run_configured_report`.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from __future__ import annotations
 import argparse
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,14 +32,34 @@ from pyspark.sql import types as T
 
 from crashlens.plans.analyses import ANALYSES
 from crashlens.plans.variants import VARIANTS
-from crashlens.sources.csv_io import read_csv_typed, write_csv
+from crashlens.sources.csv_io import read_csv_text, read_csv_typed, write_csv
 from crashlens.sources.locations import new_run_folder
-from crashlens.sources.tables import TABLE_NAMES, CrashTables, table_path
+from crashlens.sources.tables import (
+    CHARGES,
+    DAMAGES,
+    ENDORSEMENTS,
+    PERSONS,
+    RESTRICTIONS,
+    TABLE_NAMES,
+    UNITS,
+    CrashTables,
+    table_path,
+)
 
 # Independent jobs (one per table or result) submitted at the same time. Small jobs then
 # share the executors instead of queueing; large ones are scheduled by Spark as usual.
 PARALLEL_JOBS = 4
 
+# What a configuration calls the extracts.
+EXTRACT_KEYS = {
+    "Charges": CHARGES,
+    "Damages": DAMAGES,
+    "Endorse": ENDORSEMENTS,
+    "Primary_Person": PERSONS,
+    "Restrict": RESTRICTIONS,
+    "Units": UNITS,
+}
+
 T_ = TypeVar("T_")
 R_ = TypeVar("R_")
 
@@ -81,25 +103,37 @@ def load_extracts(
     data rows in its extract because no row is dropped. The tables load as concurrent
     Spark jobs.
     """
+    paths = {name: extract_path(extracts, name) for name in tables}
+    return store_extracts(spark, paths, tables_out, parallel_jobs, multi_line)
+
+
+def store_extracts(
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    tables_out: str,
+    parallel_jobs: int = PARALLEL_JOBS,
+    multi_line: bool = True,
+) -> DataFrame:
+    """As :func:`load_extracts`, for extracts that each have a path of their own (``paths``, by table)."""
 
     def load(name: str) -> tuple[str, int]:
         seen = Observation(f"rows_loaded_{name}_{uuid.uuid4().hex}")
-        typed = read_csv_typed(spark, extract_path(extracts, name), name, multi_line)
+        typed = read_csv_typed(spark, paths[name], name, multi_line)
         typed.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
             table_path(tables_out, name)
         )
         return name, int(seen.get["rows"])
 
-    return spark.createDataFrame(run_concurrently(load, tables, parallel_jobs), LOAD_SCHEMA)
+    return spark.createDataFrame(run_concurrently(load, list(paths), parallel_jobs), LOAD_SCHEMA)
 
 
 def write_results(
     spark: SparkSession,
     results: Sequence[tuple[str, DataFrame]],
-    output: str,
+    output: str | Mapping[str, str],
     parallel_jobs: int = PARALLEL_JOBS,
 ) -> DataFrame:
-    """Write each named result to ``<output>/<name>`` and report the rows written.
+    """Write each named result to ``<output>/<name>``, or to its own path, and report the rows written.
 
     A result is a handful of rows (a count, a top-k list, one row per label), so it is
     gathered into one part file after its own parallel computation. The rows written are
@@ -109,7 +143,7 @@ def write_results(
 
     def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
         name, df = item
-        folder = f"{output.rstrip('/')}/{name}"
+        folder = f"{output.rstrip('/')}/{name}" if isinstance(output, str) else output[name]
         seen = Observation(f"rows_written_{name}_{uuid.uuid4().hex}")
         write_csv(df.repartition(1).observe(seen, F.count(F.lit(1)).alias("rows")), folder)
         return name, int(seen.get["rows"])
@@ -155,6 +189,43 @@ def run_report(
     return write_results(spark, analysis_results(tables), output)
 
 
+def configured_paths(config: Mapping, section: str, keys: Sequence[str]) -> dict[str, str]:
+    """The path of every key in a section of the configuration; a missing or empty one is an error."""
+    paths = config.get(section) or {}
+    for key in keys:
+        if not isinstance(paths.get(key), str) or not paths[key].strip():
+            raise ValueError(f"the configuration gives no path for {section}.{key}")
+    return {key: paths[key] for key in keys}
+
+
+def run_configured_report(spark: SparkSession, config: Mapping, multi_line: bool = True) -> DataFrame:
+    """The whole report run with a path of its own for every extract and every result.
+
+    ``config["input_data_paths"]`` gives the CSV extracts ``Charges``, ``Damages``, ``Endorse``,
+    ``Primary_Person``, ``Restrict`` and ``Units``; ``config["output_data_paths"]`` the results
+    ``analytics_result_1`` to ``_10``. All paths are checked before anything is read.
+    """
+    inputs = configured_paths(config, "input_data_paths", list(EXTRACT_KEYS))
+    outputs = configured_paths(config, "output_data_paths", [name for name, _, _ in ANALYSES])
+    staging = new_run_folder(spark, "typed_extracts")
+    store_extracts(spark, {EXTRACT_KEYS[key]: path for key, path in inputs.items()}, staging, multi_line=multi_line)
+    return write_results(spark, analysis_results(CrashTables(spark, staging)), outputs)
+
+
+def read_results(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """Every row of the written results: ``analysis``, its first column as text and its second, if it has one.
+
+    Results are written with all fields quoted, so an empty field is a NULL and ``NA`` is a label.
+    """
+
+    def rows(name: str) -> DataFrame:
+        written = read_csv_text(spark, paths[name])
+        first, second = [F.nullif(F.col(f"`{c}`"), F.lit("")) for c in written.columns[:2]] + [F.lit(None).cast("string")] * (len(written.columns) < 2)
+        return written.select(F.lit(name).alias("analysis"), first.alias("value"), second.alias("second_value"))
+
+    return reduce(DataFrame.unionByName, map(rows, paths))
+
+
 def run_variant_report(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Compute the seven corrected readings over the tables of ``folder`` and write them."""
     return write_results(spark, variant_results(CrashTables(spark, folder)), output)
@@ -166,14 +237,14 @@ def crash_variant_report_batch_from_folder(spark: SparkSession, folder: str) ->
 
 
 def read_config(path: str) -> dict:
-    """Job settings from a JSON file: ``input``, ``output`` and optionally ``format``.
+    """Job settings from a JSON file: ``input``, ``output`` and optionally ``format``, or a path for everything.
 
     Command-line arguments take precedence over the file, and the file over the Spark
     settings ``spark.crashlens.input`` and ``spark.crashlens.output``.
     """
     with open(path, encoding="utf-8") as f:
         config = json.load(f)
-    unknown = set(config) - {"input", "output", "format"}
+    unknown = set(config) - {"input", "output", "format", "input_data_paths", "output_data_paths"}
     if unknown:
         raise ValueError(f"unknown settings in {path}: {sorted(unknown)}")
     return config
@@ -195,6 +266,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     config = read_config(args.config) if args.config else {}
     spark = SparkSession.builder.appName("crash-report").getOrCreate()
+    if "input_data_paths" in config or "output_data_paths" in config:
+        if args.input or args.output or args.format or args.variants or args.load_only:
+            raise SystemExit("a configuration with a path for every table and result takes no other locations or modes")
+        run_configured_report(spark, config, multi_line=not args.single_line).show(truncate=False)
+        return
     source = args.input or config.get("input") or spark.conf.get("spark.crashlens.input", None)
     output = args.output or config.get("output") or spark.conf.get("spark.crashlens.output", None)
     source_format = args.format or config.get("format") or "csv"
