@@ -10,7 +10,8 @@
    leaked when it holds most of the item, or half of it together with the item's answer,
    taken to be its last sentence, word for word.
 
-NULL and empty documents or items match nothing.
+Upper and lower case count as equal in every script. NULL and empty documents or items match
+nothing.
 """
 
 from __future__ import annotations
@@ -182,6 +183,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, rank: int = 256, cosine:
 
     The benchmark is the query side and is sent to every task; the corpus is searched whole.
     """
+    docs, benchmark = (t.withColumn("text", F.lower("text")) for t in (docs, benchmark))
     items = benchmark_items(benchmark).checkpoint()
     space = latent_space(items, word_weights(docs), rank)
     listed = [Item(r.item_id, list(r.words), r.answer) for r in items.orderBy("item_id").collect()]

@@ -192,10 +192,11 @@ def test_benchmark_leaks(spark):
     items = [" ".join("".join(draw.choice("bcdfglmnrst") + draw.choice("aeiou") for _ in range(3)) for _ in range(20)) + "." for _ in range(3)]
     near = items[1].split()
     near[3] = near[9] = "other"
-    rows += [(500, f"{rows[5][1]} {items[0]} {rows[6][1]}"), (501, " ".join(near))]
+    items.append(" ".join(w + "é" for w in items[2].split()[:12]))
+    rows += [(502, f"{rows[4][1]} {items[3].upper()}"), (500, f"{rows[5][1]} {items[0]} {rows[6][1]}"), (501, " ".join(near))]
     benchmark = spark.createDataFrame([*enumerate(items), (7, None), (8, "")], "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in benchmark_leaks.leaked_items(frame(spark, rows), benchmark).collect()}
-    assert got == {(500, 0), (501, 1)}
+    assert got == {(500, 0), (501, 1), (502, 3)}
 
 
 def test_classifiers_on_rows_they_did_not_see(spark):
