@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -51,8 +51,8 @@ def fatal_crash_risk(records: DataFrame, checks: DataFrame, folds: int = 5, pena
     hashed = FeatureHasher(inputCols=[*LABELS, *NUMBERS], outputCol="features", numFeatures=1 << 12).transform(circumstances(records, checks))
     to = new_run_folder(spark, "fatal_risk")
     fold = F.pmod(F.xxhash64("CRASH_ID"), F.lit(folds)).cast("int")
-    hashed.select("CRASH_ID", "is_fatal", "features", F.col("is_fatal").cast("double").alias("label"), fold.alias("fold")).write.parquet(to)
-    crashes = spark.read.parquet(to)
+    hashed.select("CRASH_ID", "is_fatal", "features", F.col("is_fatal").cast("double").alias("label"), fold.alias("fold")).write.parquet(f"{to}/crashes")
+    crashes = spark.read.parquet(f"{to}/crashes")
     seen = {r.fold: (r.n, r.fatal) for r in crashes.where("label IS NOT NULL").groupBy("fold").agg(F.count("label").alias("n"), F.sum("label").alias("fatal")).collect()}
 
     def scored(k: int) -> DataFrame:
@@ -62,7 +62,9 @@ def fatal_crash_risk(records: DataFrame, checks: DataFrame, folds: int = 5, pena
         if not 0 < fatal < n:
             return own.select("CRASH_ID", "is_fatal", F.lit((fatal + 1) / (n + 2)).alias("fatal_risk"))
         fit = LogisticRegression(regParam=penalty / n, standardization=False, maxIter=50)
-        model = fit.fit(crashes.where((F.col("fold") != k) & F.col("label").isNotNull()))
+        fit.fit(crashes.where((F.col("fold") != k) & F.col("label").isNotNull())).save(f"{to}/model-{k}")
+        # Read again, the model no longer holds its training data's session, which tasks can't take.
+        model = LogisticRegressionModel.load(f"{to}/model-{k}")
         risk = vector_to_array("probability")[1]
         return model.transform(own).select("CRASH_ID", "is_fatal", F.least(F.greatest(risk, F.lit(1e-9)), F.lit(1 - 1e-9)).alias("fatal_risk"))
 
