@@ -5,7 +5,9 @@
 2. Latent space: the benchmark's weighted word vectors are reduced by a randomised singular
    value decomposition whose sketch is summed over the benchmark's partitions.
 3. Search: every document is read in overlapping windows of words. A window near a benchmark
-   item in the latent space (cosine) is a candidate.
+   item in the latent space (cosine) is a candidate. So is every window around the last three
+   words of an item: a large benchmark does not fit the latent space, but a verbatim copy, or a
+   verbatim answer of three words or more, always holds them.
 4. Decision: the longest common subsequence of words between item and window. An item is
    leaked when it holds most of the item, or half of it together with the item's answer,
    taken to be its last sentence, word for word.
@@ -17,6 +19,7 @@ nothing.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.text_spans import hashed_words, text_slices
+from crashlens.llm.text_spans import hashed_words, mix, text_slices
 
 SLOTS = 1 << 16
 WINDOW, STEP = 64, 32
@@ -47,6 +50,15 @@ class Space(NamedTuple):
     items: np.ndarray
 
 
+class Clues(NamedTuple):
+    """Hashes (sorted) that point to items; a leak of an item has ``needed`` of the item's hashes around one window."""
+
+    hashes: np.ndarray
+    items: np.ndarray
+    needed: np.ndarray
+    sizes: np.ndarray
+
+
 def slot_of(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(48)).astype(np.int64)
 
@@ -134,6 +146,7 @@ def latent_space(items: DataFrame, weights: np.ndarray, rank: int) -> Space:
         known = rows[slots] >= 0
         placed.append(values[known] @ axes[rows[slots[known]]])
     latent = np.array(placed).reshape(len(placed), axes.shape[1])
+    latent /= np.maximum(1e-9, np.linalg.norm(latent, axis=1, keepdims=True))
     return Space(weights, rows, axes.astype(np.float32), latent.astype(np.float32))
 
 
@@ -178,6 +191,56 @@ def near_windows(hashes: np.ndarray, bounds: np.ndarray, space: Space, cosine: f
         yield int(doc[w]), int(first[w]), int(min(first[w] + WINDOW, bounds[doc[w] + 1])), np.flatnonzero(near[w])
 
 
+def runs_of_three(hashes: np.ndarray) -> np.ndarray:
+    """A hash for each word and the two after it."""
+    return mix(hashes[:-2] + mix(hashes[1:-1] + mix(hashes[2:])))
+
+
+def clues(listed: Sequence[Item], chosen: Sequence[np.ndarray], needed: Sequence[int]) -> Clues:
+    """The index of each item's ``chosen`` hashes."""
+    hashes = np.concatenate([np.empty(0, np.uint64), *chosen])
+    order = np.argsort(hashes, kind="stable")
+    items = np.repeat(np.arange(len(listed)), [len(c) for c in chosen])
+    return Clues(hashes[order], items[order], np.array(needed, np.int64), np.array([len(i.words) for i in listed], np.int64))
+
+
+def last_words(listed: Sequence[Item]) -> Clues:
+    """The last three words of each item."""
+    return clues(listed, [runs_of_three(np.array(i.words[-3:], np.int64).view(np.uint64)) for i in listed], [1] * len(listed))
+
+
+def clued_windows(hashes: np.ndarray, bounds: np.ndarray, clues: Clues) -> Iterator[tuple[int, int, int, np.ndarray]]:
+    """Like :func:`near_windows`, the windows that have the needed clues of an item no further away than the item is long."""
+    if not len(hashes) or not len(clues.hashes):
+        return
+    listed = np.zeros(SLOTS, bool)
+    listed[slot_of(clues.hashes)] = True
+    at = np.flatnonzero(listed[slot_of(hashes)])
+    low = np.searchsorted(clues.hashes, hashes[at])
+    counts = np.searchsorted(clues.hashes, hashes[at], "right") - low
+    at, item = np.repeat(at, counts), clues.items[spread(low, counts)]
+    order = np.argsort(item * len(hashes) + at)
+    at, item = at[order], item[order]
+    doc = np.searchsorted(bounds, at, "right") - 1
+    # The needed clues are this one and those that follow it.
+    ahead = np.arange(len(at)) + clues.needed[item] - 1
+    full = np.flatnonzero(ahead < len(at))
+    full = full[(item[ahead[full]] == item[full]) & (doc[ahead[full]] == doc[full])]
+    first, last, item, doc = at[full], at[ahead[full]], item[full], doc[full]
+    start, size = bounds[doc], clues.sizes[item]
+    low = np.maximum(0, -((start + WINDOW + size - last - 1) // STEP))
+    high = np.minimum((first + size - start) // STEP, (bounds[doc + 1] - start - 1) // STEP)
+    counts = np.maximum(0, high - low + 1)
+    windows = np.repeat(start, counts) + spread(low, counts) * STEP
+    for d, w, k in np.unique(np.stack([np.repeat(doc, counts), windows, np.repeat(item, counts)]), axis=1).T.tolist():
+        yield d, w, int(min(w + WINDOW, bounds[d + 1])), np.array([k])
+
+
+def spread(low: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts[i]`` numbers from ``low[i]`` on, for every ``i``."""
+    return np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame, rank: int = 256, cosine: float = 0.3, share: float = 0.75, with_answer: float = 0.5) -> DataFrame:
     """``doc_id``, ``item_id``, ``common`` (share of the item's words found in order) and ``has_answer`` per leak.
 
@@ -187,15 +250,16 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, rank: int = 256, cosine:
     items = benchmark_items(benchmark).checkpoint()
     space = latent_space(items, word_weights(docs), rank)
     listed = [Item(r.item_id, list(r.words), r.answer) for r in items.orderBy("item_id").collect()]
-    shared = docs.sparkSession.sparkContext.broadcast((space, listed))
+    shared = docs.sparkSession.sparkContext.broadcast((space, listed, last_words(listed)))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        space, listed = shared.value
+        space, listed, ends = shared.value
         for texts in text_slices(batches, 1 << 20):
             words, hashes = hashed_words(texts)
             found: dict[tuple[int, int], tuple[float, bool]] = {}
             plain = hashes.view(np.int64)
-            for doc, first, last, near in near_windows(hashes, words.bounds, space, cosine):
+            windows = chain(near_windows(hashes, words.bounds, space, cosine), clued_windows(runs_of_three(hashes), words.bounds, ends))
+            for doc, first, last, near in windows:
                 for k in near:
                     item = listed[k]
                     around = plain[max(words.bounds[doc], first - len(item.words)) : min(words.bounds[doc + 1], last + len(item.words))].tolist()

@@ -199,6 +199,22 @@ def test_benchmark_leaks(spark):
     assert got == {(500, 0), (501, 1), (502, 3)}
 
 
+def made_up_passages(seed: int, n: int, words: int, known: int = 4000) -> list[str]:
+    """Made-up benchmark items from one vocabulary."""
+    draw = random.Random(seed)
+    vocabulary = ["".join(draw.choice("bcdfglmnrst") + draw.choice("aeiou") for _ in range(4)) for _ in range(known)]
+    return [" ".join(draw.choice(vocabulary) for _ in range(words)) + "." for _ in range(n)]
+
+
+def test_verbatim_leaks_of_a_large_benchmark(spark):
+    items = made_up_passages(11, 3000, 25)
+    around = made_up_passages(11, 3200, 25)[3000:]
+    rows = [(i, f"{around[i]} {items[i * 15]} {around[-i - 1]}") for i in range(100)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in benchmark_leaks.leaked_items(frame(spark, rows), benchmark).collect()}
+    assert got == {(i, i * 15) for i in range(100)}
+
+
 def test_classifiers_on_rows_they_did_not_see(spark):
     draw = random.Random(10)
     # Made-up rows: odd ids shout and insult.
