@@ -1,7 +1,7 @@
 """Benchmark passages inside documents, copied or paraphrased, by latent semantic retrieval.
 
-1. Word weights: the inverse document frequency of hashed words over the whole corpus. Words
-   in more than a tenth of the documents weigh nothing.
+1. Word weights: the inverse document frequency of hashed words over the whole corpus. Every
+   word keeps some weight: a passage copied into most documents makes its own words common.
 2. Latent space: the benchmark's weighted word vectors are reduced by a randomised singular
    value decomposition whose sketch is summed over the benchmark's partitions.
 3. Search: every document is read in overlapping windows of words. A window near a benchmark
@@ -42,7 +42,7 @@ class Item(NamedTuple):
 
 
 class Space(NamedTuple):
-    """Word weights per slot, the latent axes of the slots that occur in the benchmark, and the items on them."""
+    """Word weights per slot, the latent axes of the slots that occur in the benchmark, times their weights, and the items on them."""
 
     weights: np.ndarray
     rows: np.ndarray
@@ -81,9 +81,7 @@ def word_weights(docs: DataFrame) -> np.ndarray:
     per_slot = docs.select("doc_id", "text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts[per_slot["slot"].to_numpy()] = per_slot["n"].to_numpy()
     total = max(1.0, counts[SLOTS])
-    weights = np.log((total + 1) / (counts[:SLOTS] + 1))
-    weights[counts[:SLOTS] > max(10, total / 10)] = 0
-    return weights.astype(np.float32)
+    return np.maximum(0.01, np.log((total + 1) / (counts[:SLOTS] + 1))).astype(np.float32)
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
@@ -124,8 +122,7 @@ def latent_space(items: DataFrame, weights: np.ndarray, rank: int) -> Space:
             for item_id, words in zip(batch.column("item_id").to_pylist(), batch.column("words")):
                 draw = np.random.default_rng(abs(item_id)).standard_normal(rank)
                 for slot, value in zip(*vector(np.asarray(words.values))):
-                    if value:
-                        sums[slot] = sums.get(slot, 0) + value * draw
+                    sums[slot] = sums.get(slot, 0) + value * draw
         for slot, row in sums.items():
             yield pa.record_batch([pa.array([slot] * rank), pa.array(np.arange(rank)), pa.array(row)], names=["slot", "row", "value"])
 
@@ -147,7 +144,7 @@ def latent_space(items: DataFrame, weights: np.ndarray, rank: int) -> Space:
         placed.append(values[known] @ axes[rows[slots[known]]])
     latent = np.array(placed).reshape(len(placed), axes.shape[1])
     latent /= np.maximum(1e-9, np.linalg.norm(latent, axis=1, keepdims=True))
-    return Space(weights, rows, axes.astype(np.float32), latent.astype(np.float32))
+    return Space(weights, rows, (axes * weights[used, None]).astype(np.float32), latent.astype(np.float32))
 
 
 def common_subsequence(a: Sequence[int], b: Sequence[int]) -> int:
@@ -176,13 +173,13 @@ def near_windows(hashes: np.ndarray, bounds: np.ndarray, space: Space, cosine: f
     doc = np.repeat(np.arange(len(counts)), steps)
     first = bounds[:-1][doc] + (np.arange(len(doc)) - np.repeat(np.cumsum(steps) - steps, steps)) * STEP
     squares = np.add.reduceat(weights.astype(np.float64) ** 2, first)
-    known = np.flatnonzero((rows >= 0) & (weights > 0))
+    known = np.flatnonzero(rows >= 0)
     of = np.searchsorted(first, known, "right") - 1
     sums = np.zeros((len(first) + 1, space.axes.shape[1]), np.float32)
-    for low in range(0, len(known), 20000):
-        part, at = known[low : low + 20000], of[low : low + 20000]
+    for low in range(0, len(known), 1000):
+        part, at = known[low : low + 1000], of[low : low + 1000]
         edge = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
-        sums[at[edge]] += np.add.reduceat(space.axes[rows[part]] * weights[part, None], edge)
+        sums[at[edge]] += np.add.reduceat(space.axes[rows[part]], edge)
     follows = np.concatenate([doc[1:] == doc[:-1], [False]])
     sums[:-1] += np.where(follows[:, None], sums[1:], 0)
     squares = squares + np.where(follows, np.concatenate([squares[1:], [0]]), 0)

@@ -215,6 +215,16 @@ def test_verbatim_leaks_of_a_large_benchmark(spark):
     assert got == {(i, i * 15) for i in range(100)}
 
 
+def test_leaks_of_a_passage_in_most_documents(spark):
+    item, *around = made_up_passages(12, 61, 30)
+    # The item's last words are changed, so that only its other words can lead to it.
+    near = " ".join([*item.split()[:-2], "other", "end"])
+    docs = frame(spark, [(i, f"{t} {near}" if i < 40 else t) for i, t in enumerate(around)])
+    assert benchmark_leaks.word_weights(docs).min() > 0
+    got = {r.doc_id for r in benchmark_leaks.leaked_items(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()}
+    assert got == set(range(40))
+
+
 def test_classifiers_on_rows_they_did_not_see(spark):
     draw = random.Random(10)
     # Made-up rows: odd ids shout and insult.
