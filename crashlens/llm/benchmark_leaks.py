@@ -5,9 +5,10 @@
 2. Latent space: the benchmark's weighted word vectors are reduced by a randomised singular
    value decomposition whose sketch is summed over the benchmark's partitions.
 3. Search: every document is read in overlapping windows of words. A window near a benchmark
-   item in the latent space (cosine) is a candidate. So is every window around the last three
-   words of an item: a large benchmark does not fit the latent space, but a verbatim copy, or a
-   verbatim answer of three words or more, always holds them.
+   item in the latent space (cosine) is a candidate. Short items and large benchmarks escape
+   that search, so two kinds of clues make it complete. A window around most of an item's
+   words has several of its rarest ones, however few may be missing of all; a window around
+   a verbatim answer of three words or more has the last three.
 4. Decision: the longest common subsequence of words between item and window. An item is
    leaked when it holds most of the item, or half of it together with the item's answer,
    taken to be its last sentence, word for word.
@@ -18,6 +19,7 @@ nothing.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
 from typing import NamedTuple
@@ -206,6 +208,18 @@ def last_words(listed: Sequence[Item]) -> Clues:
     return clues(listed, [runs_of_three(np.array(i.words[-3:], np.int64).view(np.uint64)) for i in listed], [1] * len(listed))
 
 
+def rare_words(listed: Sequence[Item], weights: np.ndarray, share: float) -> Clues:
+    """The rarest words of each item: twice as many as a leak with ``share`` of the words can lack, so half of them are in it."""
+    chosen, needed = [], []
+    for item in listed:
+        words = np.array(item.words, np.int64).view(np.uint64)
+        least = max(1, math.ceil(share * len(words) - 1e-9))
+        lacking = len(words) - least
+        needed.append(min(least, max(1, lacking)))
+        chosen.append(np.unique(words[np.argsort(-weights[slot_of(words)], kind="stable")[: lacking + needed[-1]]]))
+    return clues(listed, chosen, needed)
+
+
 def clued_windows(hashes: np.ndarray, bounds: np.ndarray, clues: Clues) -> Iterator[tuple[int, int, int, np.ndarray]]:
     """Like :func:`near_windows`, the windows that have the needed clues of an item no further away than the item is long."""
     if not len(hashes) or not len(clues.hashes):
@@ -247,16 +261,16 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, rank: int = 256, cosine:
     items = benchmark_items(benchmark).checkpoint()
     space = latent_space(items, word_weights(docs), rank)
     listed = [Item(r.item_id, list(r.words), r.answer) for r in items.orderBy("item_id").collect()]
-    shared = docs.sparkSession.sparkContext.broadcast((space, listed, last_words(listed)))
+    shared = docs.sparkSession.sparkContext.broadcast((space, listed, rare_words(listed, space.weights, share), last_words(listed)))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        space, listed, ends = shared.value
+        space, listed, rare, ends = shared.value
         for texts in text_slices(batches, 1 << 20):
             words, hashes = hashed_words(texts)
             found: dict[tuple[int, int], tuple[float, bool]] = {}
             plain = hashes.view(np.int64)
-            windows = chain(near_windows(hashes, words.bounds, space, cosine), clued_windows(runs_of_three(hashes), words.bounds, ends))
-            for doc, first, last, near in windows:
+            clued = (clued_windows(hashes, words.bounds, rare), clued_windows(runs_of_three(hashes), words.bounds, ends))
+            for doc, first, last, near in chain(near_windows(hashes, words.bounds, space, cosine), *clued):
                 for k in near:
                     item = listed[k]
                     around = plain[max(words.bounds[doc], first - len(item.words)) : min(words.bounds[doc + 1], last + len(item.words))].tolist()

@@ -225,6 +225,31 @@ def test_leaks_of_a_passage_in_most_documents(spark):
     assert got == set(range(40))
 
 
+def test_paraphrases_of_short_items(spark):
+    draw = random.Random(13)
+    items = [t for n in (6, 9, 14, 20, 40) for t in made_up_passages(n, 12, n, known=300)]
+    items = [" ".join([*t.split()[:-4], draw.choice(["so.", "so"]), *t.split()[-4:]]) for t in items]
+    rows = []
+    for i in range(150):
+        # Made-up paraphrases: words replaced, left out or put between, and sometimes the end kept.
+        words, kept = draw.choice(items).split(), draw.choice([0, 4])
+        words = [draw.choice([w, w, w, "other", "", f"{w} and"]) if k < len(words) - kept else w for k, w in enumerate(words)]
+        rows.append((i, " ".join([*made_up_passages(100 + i, 1, draw.randint(1, 150), known=300), *words, *made_up_passages(300 + i, 1, 70, known=300)])))
+    want = set()
+    for i, text in rows:
+        own = words_of(text)
+        for k, item in enumerate(map(words_of, items)):
+            answer = words_of(re.search(r"[^.]+\.?$", items[k])[0])
+            for first in range(0, len(own), 32):
+                around = own[max(0, first - len(item)) : first + 64 + len(item)]
+                common = benchmark_leaks.common_subsequence(item, around) / len(item)
+                if common >= 0.75 or common >= 0.5 and f" {' '.join(answer)} " in f" {' '.join(around)} ":
+                    want.add((i, k))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in benchmark_leaks.leaked_items(frame(spark, rows), benchmark).collect()}
+    assert len(want) > 70 and got == want
+
+
 def test_classifiers_on_rows_they_did_not_see(spark):
     draw = random.Random(10)
     # Made-up rows: odd ids shout and insult.
