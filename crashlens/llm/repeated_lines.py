@@ -11,8 +11,9 @@ Candidate pairs are decided by a banded bit-parallel edit distance.
 
 Lines alike, directly or through others, form a class; its earliest occurrence stays
 (smallest document id, then line). Lines are compared without white space at their ends.
-Lines shorter than ``min_bytes`` are always kept: they carry little text, and many differ by
-a few bytes only. NULL and empty texts have no lines.
+Lines shorter than ``min_bytes`` are alike only when they are equal: many of them differ by a
+few bytes and mean something else. Blank lines do not count and stay. NULL and empty texts have
+no lines.
 """
 
 from __future__ import annotations
@@ -168,12 +169,12 @@ def within_edits(a: bytes, b: bytes, edits: int) -> bool:
     return distance <= edits
 
 
-def line_ids(docs: DataFrame, min_bytes: int) -> DataFrame:
-    """``doc_id`` and the hashes of its long lines in order."""
+def line_ids(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the hashes of its lines in order, without blank ones."""
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_slices(batches):
-            lines = long_lines(texts, min_bytes)
+            lines = long_lines(texts, 1)
             ids = span_hash(running_hash(texts.data), lines.starts, lines.ends).view(np.int64)
             yield pa.record_batch([pa.array(texts.ids), pa.ListArray.from_arrays(pa.array(lines.bounds.astype(np.int32)), pa.array(ids))], names=["doc_id", "lines"])
 
@@ -218,8 +219,8 @@ def line_classes(docs: DataFrame, edits: int, min_bytes: int) -> DataFrame:
 
 
 def kept_lines(docs: DataFrame, edits: int = 2, min_bytes: int = 32) -> DataFrame:
-    """``doc_id``, ``n_lines`` (long ones) and ``kept`` (their numbers, from 0, that stay) per document."""
-    ids = line_ids(docs, min_bytes).checkpoint()
+    """``doc_id``, ``n_lines`` (without blank ones) and ``kept`` (their numbers, from 0, that stay) per document."""
+    ids = line_ids(docs).checkpoint()
     first = ids.select("doc_id", F.posexplode("lines").alias("line", "id")).groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("first"))
     classes = first.join(line_classes(docs, edits, min_bytes), "id", "left").groupBy(F.coalesce("component", "id").alias("class"))
     kept = classes.agg(F.min("first").alias("first")).select("first.*").groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("kept"))
@@ -230,7 +231,7 @@ def kept_lines(docs: DataFrame, edits: int = 2, min_bytes: int = 32) -> DataFram
 def without_repeated_lines(docs: DataFrame, edits: int = 2, min_bytes: int = 32) -> DataFrame:
     """The documents, with all their columns, after removal of repeated lines from ``text``.
 
-    Documents that had long lines and keep none of them are copies as a whole and go.
+    Documents of which nothing but blank lines would be left go.
     Where there is a column ``n_chars`` it is set to the new length.
     """
     marks = kept_lines(docs, edits, min_bytes).where("n_lines = 0 OR size(kept) > 0")
@@ -245,7 +246,7 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2, min_bytes: int = 32)
                 if kept is not None:
                     stay, number, out = set(kept), 0, []
                     for line in text.split("\n"):
-                        if len(line.encode().strip(b" \t\n\v\f\r")) < min_bytes:
+                        if not line.strip(" \t\n\v\f\r"):
                             out.append(line)
                         else:
                             if number in stay:
@@ -261,6 +262,6 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2, min_bytes: int = 32)
 
 
 def line_removal_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """How many long lines every document has, how many repeat earlier ones, and the numbers of those that stay."""
+    """How many lines every document has, how many repeat earlier ones, and the numbers of those that stay."""
     marks = kept_lines(spark.read.parquet(f"{folder}/documents.parquet"))
     return marks.select("doc_id", "n_lines", (F.col("n_lines") - F.size("kept")).alias("n_removed"), "kept")

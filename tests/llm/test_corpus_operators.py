@@ -115,10 +115,10 @@ def test_repeated_lines(spark):
             for _ in range(draw.choice([0, 1, 2, 4])):
                 line[draw.randrange(len(line))] = draw.choice(["x", "yz", ""])
             lines.append("".join(line))
-        rows.append((i, "\n".join([*lines, "short"])))
+        rows.append((i, "\n".join([*lines, " ", draw.choice(["short", "shore", " short "])])))
     rows.append((40, None))
-    found = [(i, n, x.encode()) for i, t in rows for n, x in enumerate(y for y in (z.strip(SPACES) for z in (t or "").split("\n")) if len(y) >= 32)]
-    links = [(a, b) for b in range(len(found)) for a in range(b) if distance(found[a][2], found[b][2]) <= 2]
+    found = [(i, n, x.encode()) for i, t in rows for n, x in enumerate(y for y in (z.strip(SPACES) for z in (t or "").split("\n")) if y)]
+    links = [(a, b) for b in range(len(found)) for a in range(b) if found[a][2] == found[b][2] or min(len(found[a][2]), len(found[b][2])) >= 32 and distance(found[a][2], found[b][2]) <= 2]
     want: dict[int, list[int]] = {i: [] for i, _ in rows}
     for k, c in enumerate(components(len(found), links)):
         if c == k:
