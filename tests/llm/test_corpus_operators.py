@@ -128,6 +128,13 @@ def test_repeated_lines(spark):
     assert repeated_lines.without_repeated_lines(docs).schema == docs.schema
 
 
+def test_documents_keep_their_own_short_lines(spark):
+    footer = "Shared under the terms of the common licence."
+    rows = [(1, f"first\n{footer}"), (2, f"a list\n\nof its own\n{footer}"), (3, f"first\n \n{footer}"), (4, footer), (5, ""), (6, None)]
+    got = {r.doc_id: r.text for r in repeated_lines.without_repeated_lines(frame(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: "a list\n\nof its own", 5: "", 6: None}
+
+
 def test_lines_within_edits_share_what_is_left():
     draw = random.Random(8)
     for edits in (0, 1, 2, 3):
