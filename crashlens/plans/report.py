@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -32,7 +33,7 @@ from pyspark.sql import types as T
 
 from crashlens.plans.analyses import ANALYSES
 from crashlens.plans.variants import VARIANTS
-from crashlens.sources.csv_io import read_csv_text, read_csv_typed, write_csv
+from crashlens.sources.csv_io import files_by_header, read_csv_text, read_csv_typed, write_csv
 from crashlens.sources.locations import new_run_folder
 from crashlens.sources.tables import (
     CHARGES,
@@ -60,6 +61,8 @@ EXTRACT_KEYS = {
     "Units": UNITS,
 }
 
+log = logging.getLogger(__name__)
+
 T_ = TypeVar("T_")
 R_ = TypeVar("R_")
 
@@ -102,6 +105,11 @@ def load_extracts(
     Returns one row per table with the number of rows stored, which equals the number of
     data rows in its extract because no row is dropped. The tables load as concurrent
     Spark jobs.
+
+    Every file is split across tasks. Where that fails because a field holds a line break or part
+    files order their columns differently, the extract is read again, with a task per file and
+    group by group of equal headers. ``multi_line`` set to False or True allows only the one or the
+    other.
     """
     paths = {name: extract_path(extracts, name) for name in tables}
     return store_extracts(spark, paths, tables_out, parallel_jobs, multi_line)
@@ -112,18 +120,28 @@ def store_extracts(
     paths: Mapping[str, str],
     tables_out: str,
     parallel_jobs: int = PARALLEL_JOBS,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """As :func:`load_extracts`, for extracts that each have a path of their own (``paths``, by table)."""
 
-    def load(name: str) -> tuple[str, int]:
+    def store(name: str, typed: DataFrame) -> tuple[str, int]:
         seen = Observation(f"rows_loaded_{name}_{uuid.uuid4().hex}")
-        typed = read_csv_typed(spark, paths[name], name, multi_line)
         typed.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
             table_path(tables_out, name)
         )
         return name, int(seen.get["rows"])
 
+    def load(name: str) -> tuple[str, int]:
+        if not multi_line:
+            try:
+                return store(name, read_csv_typed(spark, paths[name], name, multi_line=False))
+            except Exception as e:
+                if multi_line is False:
+                    raise
+                log.info("%s: reading %s with a task per file, since splitting it failed: %s", name, paths[name], e)
+        parts = [read_csv_typed(spark, files, name) for files in files_by_header(spark, paths[name])]
+        return store(name, reduce(DataFrame.unionByName, parts))
+
     return spark.createDataFrame(run_concurrently(load, list(paths), parallel_jobs), LOAD_SCHEMA)
 
 
@@ -171,7 +189,7 @@ def run_report(
     output: str,
     source_format: str = "csv",
     staging: str | None = None,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """The whole report run: load the six extracts, compute the ten analyses, write them.
 
@@ -198,7 +216,7 @@ def configured_paths(config: Mapping, section: str, keys: Sequence[str]) -> dict
     return {key: paths[key] for key in keys}
 
 
-def run_configured_report(spark: SparkSession, config: Mapping, multi_line: bool = True) -> DataFrame:
+def run_configured_report(spark: SparkSession, config: Mapping, multi_line: bool | None = None) -> DataFrame:
     """The whole report run with a path of its own for every extract and every result.
 
     ``config["input_data_paths"]`` gives the CSV extracts ``Charges``, ``Damages``, ``Endorse``,
@@ -260,7 +278,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         "--load-only", action="store_true", help="only store the CSV extracts as typed Parquet tables under --output"
     )
     parser.add_argument(
-        "--single-line", action="store_true", help="extracts hold no line breaks inside fields: split files across tasks"
+        "--single-line", action="store_true", help="extracts hold no line breaks inside fields: fail on one instead of reading again"
     )
     parser.add_argument("--config", help='JSON file with "input", "output" and optionally "format"')
     args = parser.parse_args(argv)
@@ -269,7 +287,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "input_data_paths" in config or "output_data_paths" in config:
         if args.input or args.output or args.format or args.variants or args.load_only:
             raise SystemExit("a configuration with a path for every table and result takes no other locations or modes")
-        run_configured_report(spark, config, multi_line=not args.single_line).show(truncate=False)
+        run_configured_report(spark, config, multi_line=False if args.single_line else None).show(truncate=False)
         return
     source = args.input or config.get("input") or spark.conf.get("spark.crashlens.input", None)
     output = args.output or config.get("output") or spark.conf.get("spark.crashlens.output", None)
@@ -277,11 +295,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     if not source or not output:
         raise SystemExit("input and output locations are required (--input/--output, --config or spark.crashlens.*)")
     if args.load_only:
-        summary = load_extracts(spark, source, output, multi_line=not args.single_line)
+        summary = load_extracts(spark, source, output, multi_line=False if args.single_line else None)
     elif args.variants:
         summary = run_variant_report(spark, source, output)
     else:
-        summary = run_report(spark, source, output, source_format, multi_line=not args.single_line)
+        summary = run_report(spark, source, output, source_format, multi_line=False if args.single_line else None)
     summary.show(truncate=False)
 
 
