@@ -112,11 +112,11 @@ def bucket_lengths(histogram: Mapping[int, int], buckets: int) -> list[int]:
     return found[::-1]
 
 
-def batch_pieces(pieces: DataFrame, lengths: Sequence[int], counts: Sequence[int], token_budget: int, group_rows: int = 2048) -> DataFrame:
+def batch_pieces(pieces: DataFrame, lengths: Sequence[int], counts: Sequence[int], token_budget: int, group_batches: int = 32) -> DataFrame:
     """Assign every piece its ``bucket_tokens`` and ``batch_id``.
 
     ``counts`` has the number of pieces in each bucket; a bucket is dealt to groups of about
-    ``group_rows`` pieces, or of eight batches where these hold more.
+    ``group_batches`` batches.
     """
     if not lengths:
         return pieces.withColumns({"bucket_tokens": F.lit(0), "batch_id": F.lit(0).cast("long")})
@@ -126,7 +126,7 @@ def batch_pieces(pieces: DataFrame, lengths: Sequence[int], counts: Sequence[int
     dealt = pieces.withColumn("_bucket", bucket).withColumns(
         {
             "bucket_tokens": each(lengths),
-            "_group": F.pmod(F.xxhash64("doc_id", "piece"), each([max(1, round(n / max(group_rows, 8 * f))) for n, f in zip(counts, fit)])),
+            "_group": F.pmod(F.xxhash64("doc_id", "piece"), each([max(1, round(n / group_batches / f)) for n, f in zip(counts, fit)])),
             "_fit": each(fit),
         }
     )

@@ -1,4 +1,4 @@
-"""Where and when crashes gather: hotspots, and crashes that follow one another.
+"""Where and when crashes gather: hotspots, crashes that follow one another, and the nearest earlier ones.
 
 Places are metres on a flat grid. Nearby crashes are found by the grid squares they lie in, so
 a crash meets only those of its own and the surrounding squares. Crashes without a place are
@@ -8,13 +8,14 @@ left out.
 from __future__ import annotations
 
 import math
-from itertools import product
+from functools import reduce
+from itertools import count, product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.operators.components import connected_components
-from crashlens.sources.locations import work_root
+from crashlens.sources.locations import new_run_folder, work_root
 
 
 def _located(records: DataFrame, *columns) -> DataFrame:
@@ -150,3 +151,57 @@ FROM spots JOIN crash_records ON CRASH_ID = id GROUP BY hotspot_id
 
 def crash_hotspots_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     return crash_hotspots(spark.read.parquet(f"{folder}/crash_records.parquet"))
+
+
+# Nearest earlier crashes --------------------------------------------------------------------
+
+def nearest_earlier_crashes(records: DataFrame, places: int = 5, metres: int = 2000) -> DataFrame:
+    """The ``places`` nearest crashes before each fatal one, whatever their distance.
+
+    Among equally near ones the latest comes first, then the one of least id. A fatal crash first
+    looks at the crashes of its own and the surrounding grid squares. If fewer than ``places``
+    earlier ones lie within a square's side, it looks again with squares three times as wide, so
+    that only crashes with few earlier ones around them ever meet many others.
+    """
+    spark = records.sparkSession
+    to = new_run_folder(spark, "nearest_crashes")
+    fatal = F.coalesce(F.col("CRASH_SEV_ID") == "KILLED", F.lit(False)).alias("fatal")
+    _located(records.where(F.col("CRASH_TS").isNotNull()), F.col("CRASH_TS").alias("at"), fatal).write.parquet(f"{to}/crashes")
+    crashes = spark.read.parquet(f"{to}/crashes")
+    extent = crashes.agg(F.max("east") - F.min("east"), F.max("north") - F.min("north")).first()
+    others = crashes.select(F.col("CRASH_ID").alias("_id"), F.col("at").alias("_at"), F.col("east").alias("_east"), F.col("north").alias("_north"))
+    nearest_first = Window.partitionBy("CRASH_ID").orderBy("_apart", F.desc("_at"), "_id")
+    waiting, found, steps = crashes.where("fatal").drop("fatal"), [], list(product((-1, 0, 1), repeat=2))
+    for i in count():
+        side = metres * 3**i
+        last = side > math.hypot(*(x or 0 for x in extent))
+        around = _beside(waiting.select("*", _cell("east", side).alias("x"), _cell("north", side).alias("y")), ["x", "y"], steps)
+        pairs = around.join(others.select("*", _cell("_east", side).alias("x"), _cell("_north", side).alias("y")), ["x", "y"])
+        pairs = pairs.withColumn("_apart", _squared_distance()).where((F.col("_at") < F.col("at")) & (F.col("_apart") <= side**2))
+        ranked = pairs.withColumn("place", F.row_number().over(nearest_first)).where(F.col("place") <= places)
+        ranked.select("CRASH_ID", "place", F.col("_id").alias("earlier_crash_id"), F.sqrt("_apart").alias("distance_m")).write.parquet(f"{to}/{i}")
+        ranked = spark.read.parquet(f"{to}/{i}")
+        if last:
+            return reduce(DataFrame.unionByName, found, ranked)
+        done = ranked.where(F.col("place") == places).select("CRASH_ID")
+        found.append(ranked.join(done, "CRASH_ID", "left_semi"))
+        waiting.join(done, "CRASH_ID", "left_anti").write.parquet(f"{to}/waiting-{i}")
+        waiting = spark.read.parquet(f"{to}/waiting-{i}")
+        if waiting.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+
+
+NEAREST_EARLIER_CRASHES_SQL = """
+SELECT a.CRASH_ID,
+       ROW_NUMBER() OVER (
+           PARTITION BY a.CRASH_ID
+           ORDER BY (a.EAST_M - b.EAST_M) ** 2 + (a.NORTH_M - b.NORTH_M) ** 2, b.CRASH_TS DESC, b.CRASH_ID) AS place,
+       b.CRASH_ID AS earlier_crash_id, sqrt((a.EAST_M - b.EAST_M) ** 2 + (a.NORTH_M - b.NORTH_M) ** 2) AS distance_m
+FROM crash_records a JOIN crash_records b ON b.CRASH_TS < a.CRASH_TS
+WHERE a.CRASH_SEV_ID = 'KILLED' AND a.EAST_M + a.NORTH_M IS NOT NULL AND b.EAST_M + b.NORTH_M IS NOT NULL
+QUALIFY place <= 5
+"""
+
+
+def nearest_earlier_crashes_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    return nearest_earlier_crashes(spark.read.parquet(f"{folder}/crash_records.parquet"))

@@ -22,8 +22,9 @@ NOON = dt.datetime(2024, 3, 10, 12)
     [
         (crash_places.secondary_crashes_from_folder, crash_places.SECONDARY_CRASHES_SQL),
         (crash_places.crash_hotspots_from_folder, crash_places.CRASH_HOTSPOTS_SQL),
+        (crash_places.nearest_earlier_crashes_from_folder, crash_places.NEAREST_EARLIER_CRASHES_SQL),
     ],
-    ids=["secondary", "hotspots"],
+    ids=["secondary", "hotspots", "nearest"],
 )
 def test_query_matches_sql(spark, name, query, sql):
     folder = data_folder(name)
@@ -48,6 +49,25 @@ def test_secondary_limits_are_inclusive(spark):
     assert_same_rows(got, [(2, 1, 120.0, 1600.0), (5, 3, 9.0, 3.0)])
 
 
+def test_nearest_earlier_crashes_at_any_distance(spark):
+    at = lambda hours: NOON + dt.timedelta(hours=hours)
+    rows = [
+        (1, at(0), 0, 0, "KILLED"),  # has none before it
+        (2, at(0), 900_000, 0, None),
+        (3, at(1), 0, 3, None),
+        (4, at(2), 4, 3, None),
+        (5, at(3), 0, -3, "KILLED"),
+        (6, at(3), 0, 0, None),  # at the same time as 5
+        (7, at(4), None, 0, "KILLED"),
+        (8, at(5), 0, 0, "KILLED"),
+        (9, at(9), 0, 0, None),
+    ]
+    got = crash_places.nearest_earlier_crashes(spark.createDataFrame(rows, RECORD), places=4)
+    want = [(5, 1, 1, 3.0), (5, 2, 3, 6.0), (5, 3, 4, math.sqrt(52)), (5, 4, 2, math.hypot(900_000, 3)), (8, 1, 6, 0.0), (8, 2, 1, 0.0), (8, 3, 5, 3.0), (8, 4, 3, 3.0)]
+    assert_same_rows(got, want)
+    assert crash_places.nearest_earlier_crashes(spark.createDataFrame([], RECORD)).isEmpty()
+
+
 def test_hotspot_is_a_chain_of_any_length(spark):
     # Ten crashes at every 100th metre of a line, one point too far away, and nine that are too few.
     line = [(100 * i + j, NOON, 100 * i - 3000, 7, "KILLED" if j == 0 else None) for i in range(60) for j in range(10)]
