@@ -3,7 +3,9 @@
 1. Word weights: the inverse document frequency of hashed words over the whole corpus. Every
    word keeps some weight: a passage copied into most documents makes its own words common.
 2. Latent space: the benchmark's weighted word vectors are reduced by a randomised singular
-   value decomposition whose sketch is summed over the benchmark's partitions.
+   value decomposition. A first pass over the benchmark sums a random sketch, whose basis holds the
+   leading directions; a second pass finds these within the basis. A benchmark too large to be sent to
+   every task is searched for in blocks, each with a space of its own.
 3. Search: every document is read in overlapping windows of words. A window near a benchmark
    item in the latent space (cosine) is a candidate. Short items and large benchmarks escape
    that search, so two kinds of clues make it complete. A window around most of an item's
@@ -20,7 +22,8 @@ nothing.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import chain
 from typing import NamedTuple
 
@@ -30,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.text_spans import hashed_words, mix, text_slices
+from crashlens.sources.locations import work_root
 
 SLOTS = 1 << 16
 WINDOW, STEP = 64, 32
@@ -69,13 +73,13 @@ def word_weights(docs: DataFrame) -> np.ndarray:
     """Inverse document frequency per slot, from all documents."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, n = np.zeros(SLOTS + 1, np.int64), 0
+        found = np.zeros(SLOTS + 1, np.int64)
         for texts in text_slices(batches):
             words, hashes = hashed_words(texts)
-            doc = np.repeat(np.arange(len(texts.ids)), np.diff(words.bounds))
-            found[:SLOTS] += np.bincount(np.unique(doc * SLOTS + slot_of(hashes)) % SLOTS, minlength=SLOTS)
-            n += len(texts.ids)
-        found[SLOTS] = n
+            slots, bounds = slot_of(hashes), words.bounds.tolist()
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                found[slots[a:b]] += 1  # once per slot, however often it is listed
+            found[SLOTS] += len(texts.ids)
         some = np.flatnonzero(found)
         yield pa.record_batch([pa.array(some), pa.array(found[some])], names=["slot", "n"])
 
@@ -105,48 +109,64 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
     return rows.mapInArrow(hash_words, "item_id long, words array<long>, answer int")
 
 
-def latent_space(items: DataFrame, weights: np.ndarray, rank: int) -> Space:
-    """Axes of the benchmark's weighted word vectors.
+def word_vector(words: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slots of an item's words and its weighted counts there, of length one."""
+    slots, counts = np.unique(slot_of(words.view(np.uint64)), return_counts=True)
+    values = counts * weights[slots]
+    return slots, values / max(1e-9, float(np.sqrt((values**2).sum())))
 
-    Each item adds its vector, times random numbers drawn from its id, to a sketch of ``rank``
-    rows; Spark sums the sketch by word slot, of which there are at most ``SLOTS``. Its
-    orthonormal basis spans the leading singular directions.
-    """
 
-    def vector(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        slots, counts = np.unique(slot_of(words.view(np.uint64)), return_counts=True)
-        values = counts * weights[slots]
-        return slots, values / max(1e-9, float(np.sqrt((values**2).sum())))
+def summed_matrix(items: DataFrame, part: Callable[[int, np.ndarray], Iterator[tuple[int, np.ndarray]]], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sum the numbered rows of ``width`` numbers that ``part`` gives for each item: the row numbers and the rows."""
 
-    def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
+    def sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
         for batch in batches:
             for item_id, words in zip(batch.column("item_id").to_pylist(), batch.column("words")):
-                draw = np.random.default_rng(abs(item_id)).standard_normal(rank)
-                for slot, value in zip(*vector(np.asarray(words.values))):
-                    sums[slot] = sums.get(slot, 0) + value * draw
-        for slot, row in sums.items():
-            yield pa.record_batch([pa.array([slot] * rank), pa.array(np.arange(rank)), pa.array(row)], names=["slot", "row", "value"])
-
-    summed = items.select("item_id", "words").mapInArrow(sketch, "slot long, row long, value double").groupBy("slot", "row").agg(F.sum("value").alias("value"))
-    found = summed.toArrow()
-    used = np.unique(found["slot"].to_numpy()) if found.num_rows else np.empty(0, np.int64)
+                for row, values in part(item_id, np.asarray(words.values)):
+                    total[row] = total.get(row, 0) + values
+        for row, values in total.items():
+            yield pa.record_batch([pa.array([row] * width), pa.array(np.arange(width)), pa.array(values)], names=["row", "column", "value"])
+
+    parts = items.select("item_id", "words").mapInArrow(sums, "row long, column long, value double")
+    found = parts.groupBy("row", "column").agg(F.sum("value").alias("value")).orderBy("row", "column").toArrow()
+    return np.unique(found["row"].to_numpy()), found["value"].to_numpy().reshape(-1, width)
+
+
+def latent_space(items: DataFrame, weights: np.ndarray, rank: int, spare: int = 32) -> Space:
+    """The ``rank`` leading axes of the benchmark's weighted word vectors, and the items on them.
+
+    Each item adds its vector, times ``rank + spare`` random numbers drawn from its id, to a sketch with
+    a row per word slot, of which there are at most ``SLOTS``.
+    """
+    width = rank + spare
+
+    def sketch(item_id: int, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        draw = np.random.default_rng(abs(item_id)).standard_normal(width)
+        return ((int(slot), value * draw) for slot, value in zip(*word_vector(words, weights)))
+
+    used, table = summed_matrix(items, sketch, width)
     rows = np.full(SLOTS, -1)
     rows[used] = np.arange(len(used))
-    table = np.zeros((len(used), rank))
-    if found.num_rows:
-        table[rows[found["slot"].to_numpy()], found["row"].to_numpy()] = found["value"].to_numpy()
-    axes, size, _ = np.linalg.svd(table, full_matrices=False) if len(used) else (table, np.empty(0), None)
-    axes = axes[:, size > 1e-6 * size.max(initial=0)]
-
-    placed = []
-    for words in items.orderBy("item_id").select("words").toArrow()["words"]:
-        slots, values = vector(np.asarray(words.values))
-        known = rows[slots] >= 0
-        placed.append(values[known] @ axes[rows[slots[known]]])
-    latent = np.array(placed).reshape(len(placed), axes.shape[1])
+    if not len(used):
+        return Space(weights, rows, np.zeros((0, 0), np.float32), np.zeros((0, 0), np.float32))
+    basis, size, _ = np.linalg.svd(table, full_matrices=False)
+    basis = basis[:, size > 1e-6 * size.max()]
+
+    def on_basis(words: np.ndarray) -> np.ndarray:
+        slots, values = word_vector(words, weights)
+        return values @ basis[rows[slots]]
+
+    def products(_: int, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        at = on_basis(words)
+        return ((i, x * at) for i, x in enumerate(at))
+
+    _, squares = summed_matrix(items, products, basis.shape[1])
+    _, turn = np.linalg.eigh(squares)
+    turn = turn[:, ::-1][:, :rank]
+    latent = np.array([on_basis(np.asarray(words.values)) for words in items.orderBy("item_id").select("words").toArrow()["words"]]) @ turn
     latent /= np.maximum(1e-9, np.linalg.norm(latent, axis=1, keepdims=True))
-    return Space(weights, rows, (axes * weights[used, None]).astype(np.float32), latent.astype(np.float32))
+    return Space(weights, rows, (basis @ turn * weights[used, None]).astype(np.float32), latent.astype(np.float32))
 
 
 def common_subsequence(a: Sequence[int], b: Sequence[int]) -> int:
@@ -252,16 +272,37 @@ def spread(low: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)
 
 
-def leaked_items(docs: DataFrame, benchmark: DataFrame, rank: int = 256, cosine: float = 0.3, share: float = 0.75, with_answer: float = 0.5) -> DataFrame:
+def leaked_items(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rank: int = 128,
+    cosine: float = 0.3,
+    share: float = 0.75,
+    with_answer: float = 0.5,
+    with_clues: bool = True,
+    block_words: int = 2_000_000,
+) -> DataFrame:
     """``doc_id``, ``item_id``, ``common`` (share of the item's words found in order) and ``has_answer`` per leak.
 
-    The benchmark is the query side and is sent to every task; the corpus is searched whole.
+    The benchmark is the query side. It is sent to every task in blocks of about ``block_words``
+    words, for each of which the whole corpus is searched. Without ``with_clues`` only the latent
+    search names candidates. Items and documents that occur twice with one id give one leak, or one
+    for each time that their rows stand apart.
     """
     docs, benchmark = (t.withColumn("text", F.lower("text")) for t in (docs, benchmark))
-    items = benchmark_items(benchmark).checkpoint()
-    space = latent_space(items, word_weights(docs), rank)
+    work_root(docs.sparkSession)
+    items, weights = benchmark_items(benchmark).checkpoint(), word_weights(docs)
+    blocks = max(1, math.ceil((items.agg(F.sum(F.size("words"))).first()[0] or 0) / block_words))
+    dealt = [items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k) for k in range(blocks)]
+    return reduce(DataFrame.union, [leaks_of_block(docs, block, weights, rank, cosine, share, with_answer, with_clues) for block in dealt])
+
+
+def leaks_of_block(docs: DataFrame, items: DataFrame, weights: np.ndarray, rank: int, cosine: float, share: float, with_answer: float, with_clues: bool) -> DataFrame:
+    """:func:`leaked_items` for hashed items that every task can hold."""
+    space = latent_space(items, weights, rank)
     listed = [Item(r.item_id, list(r.words), r.answer) for r in items.orderBy("item_id").collect()]
-    shared = docs.sparkSession.sparkContext.broadcast((space, listed, rare_words(listed, space.weights, share), last_words(listed)))
+    clued = listed if with_clues else []
+    shared = docs.sparkSession.sparkContext.broadcast((space, listed, rare_words(clued, weights, share), last_words(clued)))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         space, listed, rare, ends = shared.value

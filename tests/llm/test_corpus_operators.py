@@ -257,6 +257,17 @@ def test_paraphrases_of_short_items(spark):
     assert len(want) > 70 and got == want
 
 
+def test_the_latent_search_finds_paraphrases(spark):
+    items, around, draw = made_up_passages(14, 300, 40), made_up_passages(15, 400, 30), random.Random(16)
+    # Made-up paraphrases: a tenth of the words replaced and some put between, in other text.
+    near = [" ".join(draw.choice([*[w] * 8, f"{w} and", "other"]) for w in items[i * 2].split()) for i in range(150)]
+    docs = frame(spark, [(i, f"{around[i]} {t} {around[-i - 1]}") for i, t in enumerate(near)])
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    every = {(r.doc_id, r.item_id) for r in benchmark_leaks.leaked_items(docs, benchmark, block_words=7000).collect()}
+    latent = {(r.doc_id, r.item_id) for r in benchmark_leaks.leaked_items(docs, benchmark, with_clues=False).collect()}
+    assert len(every) > 120 and latent <= every and len(latent) >= 0.9 * len(every)
+
+
 def test_classifiers_on_rows_they_did_not_see(spark):
     draw = random.Random(10)
     # Made-up rows: odd ids shout and insult.
