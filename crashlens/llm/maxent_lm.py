@@ -2,10 +2,13 @@
 
 The probability of a word is that of its class given the words before it, times its share of
 the class. A word's class is a hash of its last two bytes, so words with the same ending
-share one; the end of a text has a class of its own. The class is predicted by a log-linear
-model over hashed features: the word before, the pair before, and the word two back alone (a
-skip feature). Each task updates the weights on its own texts by gradient steps; the tasks'
-weights are averaged and sent out again for the next round.
+share one; the end of a text has a class of its own. Classes lie in groups: one softmax chooses the
+group and another the class within it, so that a token costs two small softmaxes instead of a large
+one. Both are log-linear models over hashed features: the word before, the pair before, and the
+word two back alone (a skip feature); there are more features for more tokens. Each task updates
+the weights on its own texts by gradient steps; the tasks' weights are averaged and sent out again
+for the next round. Each class keeps a place for words never seen, so that the probabilities of all
+words add up to one.
 
 Word counts are exact for every word of the training texts. The most frequent words (a
 bounded list) are counted in arrays; all other words are shuffled, one row per word and
@@ -27,10 +30,10 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.text_spans import LOWER, Texts, find_words, mix, running_hash, span_hash, text_slices
 
-CLASSES = 32
-FEATURES = 1 << 14
+GROUPS = 8
+PER_GROUP = 8
+CLASSES = GROUPS * PER_GROUP
 END = np.uint64(0x656E64)
-_BATCH = 32768
 
 
 class Tokens(NamedTuple):
@@ -66,7 +69,12 @@ def tokens_of(texts: Texts) -> Tokens:
     return Tokens(hashes, classes, np.repeat(np.arange(len(own)), own + 1), bounds)
 
 
-def features_of(tokens: Tokens) -> np.ndarray:
+def feature_slots(tokens: int) -> int:
+    """How many numbers features are hashed to: more for more training tokens, 2^14 to 2^18."""
+    return 1 << min(18, max(14, (tokens >> 13).bit_length()))
+
+
+def features_of(tokens: Tokens, slots: int) -> np.ndarray:
     """Feature numbers of each token: the word before, the two before, the one two back."""
     n = len(tokens.hashes)
     place = np.arange(n) - tokens.bounds[:-1][tokens.doc]
@@ -75,11 +83,21 @@ def features_of(tokens: Tokens) -> np.ndarray:
     one[place < 1] = 0
     two[place < 2] = 0
     kinds = (one + np.uint64(1), one * np.uint64(3) + mix(two) + np.uint64(2), two + np.uint64(3))
-    return np.stack([(mix(k) % np.uint64(FEATURES)).astype(np.int32) for k in kinds])
+    return np.stack([(mix(k) % np.uint64(slots)).astype(np.int32) for k in kinds])
+
 
+def choices(classes: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """The softmaxes that tokens of these classes take part in: rows of the weights, tokens, and the row each chose."""
+    group = classes // PER_GROUP
+    yield slice(0, GROUPS), np.arange(len(classes)), group
+    for g in range(GROUPS):
+        some = np.flatnonzero(group == g)
+        if len(some):
+            yield slice(GROUPS + g * PER_GROUP, GROUPS + (g + 1) * PER_GROUP), some, classes[some] % PER_GROUP
 
-def _summed(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Per class and token, the sum of its features' weights, less the greatest of the token."""
+
+def summed_weights(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Per row and token, the sum of its features' weights, less the greatest of the token."""
     # Feature numbers are all in range; "clip" only spares numpy a buffered copy.
     logits, more = np.empty((2, len(weights), features.shape[1]), weights.dtype)
     weights.take(features[0], axis=1, out=logits, mode="clip")
@@ -89,27 +107,33 @@ def _summed(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     return logits
 
 
-def class_logits(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Log-probabilities of all classes (rows) for each token (columns)."""
-    logits = _summed(weights, features)
-    return logits - np.log(np.exp(logits).sum(axis=0))
+def class_logs(weights: np.ndarray, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The log-probability of each token's class."""
+    out = np.zeros(len(classes))
+    for low in range(0, len(classes), 1 << 15):
+        part = features[:, low : low + (1 << 15)]
+        for rows, some, chosen in choices(classes[low : low + (1 << 15)]):
+            logits = summed_weights(weights[rows], part[:, some])
+            out[low + some] += logits[chosen, np.arange(len(some))] - np.log(np.exp(logits).sum(axis=0))
+    return out
 
 
 def gradient_steps(weights: np.ndarray, squares: np.ndarray, features: np.ndarray, classes: np.ndarray, rate: float) -> None:
     """One pass of adaptive gradient steps over the tokens, in place."""
-    total = np.empty_like(weights)
-    for low in range(0, len(classes), _BATCH):
-        some, target = features[:, low : low + _BATCH], classes[low : low + _BATCH]
-        error = _summed(weights, some)
-        np.exp(error, out=error)
-        error /= error.sum(axis=0)
-        error[target, np.arange(len(target))] -= 1
-        for kind in some.astype(np.int64):
+    slots = weights.shape[1]
+    step = max(1 << 15, 2 * slots)
+    for low in range(0, len(classes), step):
+        part = features[:, low : low + step]
+        for rows, some, chosen in choices(classes[low : low + step]):
+            own = part[:, some]
+            error = summed_weights(weights[rows], own)
+            np.exp(error, out=error)
+            error /= error.sum(axis=0)
+            error[chosen, np.arange(len(some))] -= 1
             # Features that do not occur get 0, which changes nothing.
-            for row, errors in zip(total, error):
-                row[:] = np.bincount(kind, errors, FEATURES)
-            squares += total**2
-            weights -= rate * total / np.sqrt(squares + 1e-6)
+            total = np.stack([sum(np.bincount(kind, e, slots) for kind in own) for e in error]).astype(np.float32)
+            squares[rows] += total**2
+            weights[rows] -= rate * total / np.sqrt(squares[rows] + 1e-6)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -186,15 +210,15 @@ def count_words(docs: DataFrame, most_frequent: int = 1 << 16) -> tuple[Counts,
                     ids, n = texts.ids[doc[edge]], np.diff(np.concatenate([edge, [len(words)]]))
                     trained = np.array([not learn[i] for i in texts.ids.tolist()], bool)[doc[edge]]
                     # One number for the count in the text, the class, and whether the text is learnt from.
-                    packed = (n << 6) | (tokens.classes[order[edge]] << 1) | trained
+                    packed = (n << 7) | (tokens.classes[order[edge]] << 1) | trained
                     yield pa.record_batch([pa.array(words[edge].view(np.int64)), pa.array(ids), pa.array(packed.astype(np.int64))], names=["word", "doc_id", "packed"])
 
     by_word = Window.partitionBy("word")
-    n = F.shiftright("packed", 6)
+    n = F.shiftright("packed", 7)
     learnt = F.col("packed").bitwiseAND(F.lit(1)) == 1
     rows = docs.mapInArrow(others, "word long, doc_id long, packed long").withColumn("_n", n)
     rows = rows.withColumns({"count": F.coalesce(F.sum(F.when(learnt, F.col("_n"))).over(by_word), F.lit(0)), "_first": F.row_number().over(by_word.orderBy("doc_id")) == 1})
-    new_class = F.when(F.col("_first") & (F.col("count") > 0), F.shiftright("packed", 1).bitwiseAND(F.lit(31)).cast("tinyint"))
+    new_class = F.when(F.col("_first") & (F.col("count") > 0), F.shiftright("packed", 1).bitwiseAND(F.lit(CLASSES - 1)).cast("tinyint"))
     rare = rows.groupBy("doc_id").agg(
         F.sum(F.col("_n") * F.log10(F.col("count") + 1)).alias("rare_log"),
         F.sum(F.when(F.col("count") > 0, F.col("_n")).otherwise(0)).alias("rare_known"),
@@ -205,31 +229,39 @@ def count_words(docs: DataFrame, most_frequent: int = 1 << 16) -> tuple[Counts,
     for row in rare.select(F.explode("new_classes").alias("class")).groupBy("class").count().collect():
         mass[row["class"]] += row["count"]
         distinct += row["count"]
-    # What words never seen may get is shared by all classes.
-    return Counts(frequent.value, counts, tokens, distinct, mass + 1 / CLASSES), rare.drop("new_classes")
+    mass[:-1] += 1  # the place of words never seen
+    return Counts(frequent.value, counts, tokens, distinct, np.maximum(mass, 1)), rare.drop("new_classes")
+
+
+def first_weights(class_mass: np.ndarray, slots: int) -> np.ndarray:
+    """Weights by which all features together give every group and class its overall share."""
+    mass = class_mass.reshape(GROUPS, PER_GROUP)
+    shares = np.concatenate([mass.sum(axis=1) / mass.sum(), (mass / mass.sum(axis=1, keepdims=True)).ravel()])
+    return np.repeat((np.log(shares) / 3).astype(np.float32)[:, None], slots, axis=1)
 
 
-def train(training: DataFrame, class_mass: np.ndarray, rounds: int = 2, rate: float = 0.3) -> np.ndarray:
-    """Feature weights per class, from ``rounds`` rounds of gradient updates over all texts.
+def train(training: DataFrame, counts: Counts, rounds: int = 2, rate: float = 0.3) -> np.ndarray:
+    """Feature weights per group and class, from ``rounds`` rounds of gradient updates over all texts.
 
     They start at the classes' overall shares, which features never seen then still give.
     """
-    weights = np.repeat((np.log(class_mass / class_mass.sum()) / 3).astype(np.float32)[:, None], FEATURES, axis=1)
+    weights = first_weights(counts.class_mass, feature_slots(counts.tokens))
+    rows, slots = weights.shape
     for _ in range(rounds):
         shared = training.sparkSession.sparkContext.broadcast(weights)
 
         def update(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, squares, seen = shared.value.copy(), np.full((CLASSES, FEATURES), 10, np.float32), 0
+            own, squares, seen = shared.value.copy(), np.full((rows, slots), 10, np.float32), 0
             for texts in text_slices(batches):
                 tokens = tokens_of(texts)
-                gradient_steps(own, squares, features_of(tokens), tokens.classes, rate)
+                gradient_steps(own, squares, features_of(tokens, slots), tokens.classes, rate)
                 seen += len(tokens.hashes)
             if seen:
                 parts = [part.tobytes() for part in own.reshape(16, -1)]
                 yield pa.record_batch([pa.array(range(16), pa.int32()), pa.array([seen] * 16, pa.int64()), pa.array(parts, pa.binary())], names=["block", "seen", "part"])
 
         def average(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total, seen, number = np.zeros(FEATURES * CLASSES // 16), 0, 0
+            total, seen, number = np.zeros(rows * slots // 16), 0, 0
             for batch in parts:
                 for number, n, part in zip(*(batch.column(c).to_pylist() for c in ("block", "seen", "part"))):
                     total += n * np.frombuffer(part, np.float32)
@@ -252,11 +284,7 @@ def score(docs: DataFrame, counts: Counts, rare: DataFrame, weights: np.ndarray)
         logs = np.log10(counts.counts + 1.0)
         for texts in text_slices(batches):
             tokens = tokens_of(texts)
-            features = features_of(tokens)
-            chosen = np.empty(len(tokens.hashes))
-            for low in range(0, len(chosen), _BATCH):
-                some = tokens.classes[low : low + _BATCH]
-                chosen[low : low + _BATCH] = class_logits(weights, features[:, low : low + _BATCH])[some, np.arange(len(some))]
+            chosen = class_logs(weights, features_of(tokens, weights.shape[1]), tokens.classes)
             at = _places(counts.frequent, tokens.hashes)
             first = tokens.bounds[:-1]
             columns = {
@@ -285,4 +313,4 @@ def lm_scores_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select(F.col("doc_id").cast("long"), "text")
     docs = docs.withColumn("held_out", held_out(F.col("doc_id")))
     counts, rare = count_words(docs)
-    return score(docs, counts, rare, train(docs.where("NOT held_out"), counts.class_mass))
+    return score(docs, counts, rare, train(docs.where("NOT held_out"), counts))

@@ -160,7 +160,7 @@ def test_language_model_counts(spark):
     rows = texts(6)
     docs = frame(spark, rows).select("doc_id", "text").withColumn("held_out", maxent_lm.held_out(maxent_lm.F.col("doc_id")))
     counts, rare = maxent_lm.count_words(docs, most_frequent=4)
-    weights = maxent_lm.train(docs.where("NOT held_out"), counts.class_mass)
+    weights = maxent_lm.train(docs.where("NOT held_out"), counts)
     got = maxent_lm.score(docs, counts, rare, weights).collect()
     known = Counter(w for r in got if not r.held_out for w in [*words_of(dict(rows)[r.doc_id]), None])
     assert len(got) == len(rows)
@@ -168,7 +168,29 @@ def test_language_model_counts(spark):
         own = [*words_of(dict(rows)[r.doc_id]), None]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(known[w] > 0 for w in own), sum(known.values()))
         assert math.isclose(r.base_score, sum(math.log10((known[w] + 1) / (sum(known.values()) + len(known) + 1)) for w in own), rel_tol=1e-9)
-        assert r.score < 0
+
+    # After any words, the probabilities of all known words, the end, and a new word of each class add up to one.
+    def tokens_and_features(text: str):
+        data = np.frombuffer(text.encode(), np.uint8)
+        tokens = maxent_lm.tokens_of(maxent_lm.Texts(np.array([0]), data, np.array([0, len(data)])))
+        return tokens, maxent_lm.features_of(tokens, weights.shape[1])
+
+    classes, every = np.arange(maxent_lm.CLASSES), {}
+    for before in ("", "amber ", "grove tidal "):
+        at = len(before.split())
+        features = np.repeat(tokens_and_features(f"{before}x")[1][:, at : at + 1], len(classes), axis=1)
+        of_class = np.exp(maxent_lm.class_logs(weights, features, classes))
+        assert math.isclose(of_class.sum(), 1, rel_tol=1e-5)
+        every = {w: int(tokens_and_features(w or "")[0].classes[0]) for w in known}
+        total = sum(of_class[c] * (known[w] + 1) / counts.class_mass[c] for w, c in every.items()) + (of_class / counts.class_mass)[:-1].sum()
+        assert math.isclose(total, 1, rel_tol=1e-5)
+
+    # The score of a text is the sum over its tokens.
+    for r in got[::7]:
+        tokens, features = tokens_and_features(dict(rows)[r.doc_id] or "")
+        shares = [(known[w] + 1) / counts.class_mass[c] for w, c in zip([*words_of(dict(rows)[r.doc_id]), None], tokens.classes)]
+        want = (maxent_lm.class_logs(weights, features, tokens.classes).sum() + np.log(shares).sum()) / math.log(10)
+        assert math.isclose(r.score, want, rel_tol=1e-6)
 
 
 def test_bucket_lengths_pad_least():
