@@ -8,7 +8,9 @@ hashed subsets that similar sets are bound to share:
   subsets that leave out at most one element are enumerated.
 * Large sets: enumerating subsets would cost too much, so the elements are dealt by hash into
   more parts than two similar sets of that size can differ in. Some part is then equal in
-  both, and the inverted list of that part holds both documents.
+  both, and the inverted list of that part holds both documents. Parts without elements are not
+  listed, so medium-sized sets, whose only equal parts might be empty, are dealt several times over:
+  of two similar sets of any size, fewer than one pair in a billion shares no part.
 
 The boundary lies where enumeration stops being the cheaper way: at the largest size for
 which leaving out one element is enough, so that ``n + 1`` subsets cover every partner.
@@ -26,6 +28,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -53,10 +56,13 @@ def set_ids(elements: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 class Subsets:
-    """Which hashed subsets a set is indexed under, for a similarity of ``percent`` hundredths."""
+    """Which hashed subsets a set is indexed under, for a similarity of ``percent`` hundredths.
 
-    def __init__(self, percent: int):
-        self.percent = percent
+    Sets of up to ``medium`` elements are dealt to parts ``deals`` times.
+    """
+
+    def __init__(self, percent: int, medium: int = 80, deals: int = 4):
+        self.percent, self.medium, self.deals = percent, medium, deals
         # A partner of a set of n may lack n - ceil(n * percent / 100) of its elements.
         self.boundary = max(n for n in range(1, 200) if n - math.ceil(n * percent / 100) <= 1)
 
@@ -86,18 +92,23 @@ class Subsets:
             own = np.repeat(np.isin(np.arange(len(sizes)), rows), sizes)
             values = mix(elements[own])
             level = np.floor(np.log(sizes[rows]) / math.log(100 / self.percent) + 1e-9)
-            for step in (0, 1):
+            for step, deal in product((0, 1), range(self.deals)):
                 top = (100 / self.percent) ** (level + step + 1)
                 parts = np.floor(2 * top * (100 - self.percent) / (100 + self.percent) + 1e-9).astype(np.int64) + 1
+                if deal:
+                    # Both sets of a pair are dealt alike, as the class has one greatest size.
+                    parts[top > self.medium] = 0
                 first = np.concatenate([[0], np.cumsum(parts)])
                 count = np.repeat(parts, sizes[rows]).astype(np.uint64)
-                at = np.repeat(first[:-1], sizes[rows]) + ((values >> np.uint64(20)) % count).astype(np.int64)
+                some, count = values[count > 0], count[count > 0]
+                spots = mix(some + np.uint64(deal)) if deal else some
+                at = np.repeat(first[:-1], np.where(parts > 0, sizes[rows], 0)) + ((spots >> np.uint64(20)) % count).astype(np.int64)
                 sums, filled = np.zeros(first[-1], np.uint64), np.zeros(first[-1], bool)
-                np.add.at(sums, at, values)
+                np.add.at(sums, at, some)
                 filled[at] = True
                 part = (np.arange(first[-1]) - np.repeat(first[:-1], parts)).astype(np.uint64)
                 kind = np.repeat((level + step).astype(np.uint64), parts)
-                key = mix(sums + mix(part * np.uint64(1 << 20) + kind + np.uint64(1 << 60)))
+                key = mix(sums + mix(part * np.uint64(1 << 20) + kind + np.uint64(deal << 16) + np.uint64(1 << 60)))
                 numbers.append(np.repeat(rows, parts)[filled])
                 keys.append(key[filled])
         if not keys:

@@ -94,6 +94,25 @@ def test_ngram_components(spark, words, percent):
     assert got == {i: (len(sets[i]), c) for i, c in enumerate(components(len(rows), links))}
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_barely_similar_sets_share_a_subset(percent):
+    subsets, draw = ngram_join.Subsets(percent), np.random.default_rng(5)
+    for size in range(1, 61):
+        for lacking in range(size):
+            # Pairs of sets, the second without some elements of the first and with as many others as may be.
+            common = size - lacking
+            added = common * 100 // percent - size
+            if added < 0:
+                break
+            elements = draw.integers(0, 1 << 63, (200, size + added), np.uint64)
+            pairs = [half for row in elements for half in (row[:size], row[lacking:])]
+            data, bounds = np.concatenate([np.sort(p) for p in pairs]), np.concatenate([[0], np.cumsum([len(p) for p in pairs])])
+            rows, keys = map(np.concatenate, zip(subsets.small(data, bounds), subsets.large(data, bounds)))
+            either = np.unique(np.stack([keys, rows.astype(np.uint64)], axis=1), axis=0)
+            shared = (either[1:, 0] == either[:-1, 0]) & (either[1:, 1] // 2 == either[:-1, 1] // 2)
+            assert len(np.unique(either[1:, 1][shared] // 2)) == 200, (size, lacking, added)
+
+
 def distance(a: bytes, b: bytes) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
