@@ -235,14 +235,15 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2, min_bytes: int = 32)
     Where there is a column ``n_chars`` it is set to the new length.
     """
     marks = kept_lines(docs, edits, min_bytes).where("n_lines = 0 OR size(kept) > 0")
-    changed = marks.select("doc_id", F.when(F.size("kept") < F.col("n_lines"), F.col("kept")).alias("_kept"))
     names = docs.columns
-    joined = docs.join(changed, "doc_id").select(*names, "_kept")
+    mark = f"{max(names, key=len)}_kept"  # longer than any name there is
+    changed = marks.select("doc_id", F.when(F.size("kept") < F.col("n_lines"), F.col("kept")).alias(mark))
+    joined = docs.join(changed, "doc_id").select(*names, mark)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for text, kept in zip(batch.column("text").to_pylist(), batch.column("_kept").to_pylist()):
+            for text, kept in zip(batch.column("text").to_pylist(), batch.column(mark).to_pylist()):
                 if kept is not None:
                     stay, number, out = set(kept), 0, []
                     for line in text.split("\n"):

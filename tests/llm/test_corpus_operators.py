@@ -80,6 +80,22 @@ def test_exact_copies_and_a_second_batch(spark):
     assert got == {i: (min(g)[1], len(g), min(g)[1] == i, hashlib.sha256(t.encode()).hexdigest()) for t, g in groups.items() for _, i in g}
     later = {r.doc_id: r.kept for r in index.add(frame(spark, [(900, rows[3][1]), (901, "not seen before")])).collect()}
     assert later == {900: False, 901: True}
+    # A better text of a later batch takes over; the anti-join reads the index without shuffling it.
+    longer = {r.doc_id: (r.keep_id, r.kept) for r in index.add(frame(spark, [(902, f"{rows[3][1]} \n "), (903, "notseenbefore")])).collect()}
+    assert longer == {902: (902, True), 903: (901, False)}
+    index.drop()
+
+
+def test_exact_copies_in_batches_leave_no_table(spark):
+    rows = texts(17)
+    tables = len(spark.catalog.listTables())
+    want: dict[str, list] = {}
+    for i, text in rows:
+        want.setdefault(re.sub(r"[\x20\x09-\x0D]", "", text or ""), []).append((-len(text or ""), i))
+    got = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in digest_index.exact_copies(frame(spark, rows), batches=3).collect()}
+    assert got == {i: (min(g)[1], len(g), min(g)[1] == i) for g in want.values() for _, i in g}
+    assert len(spark.catalog.listTables()) == tables
+    assert digest_index.exact_copies(frame(spark, rows).limit(0)).count() == 0
 
 
 @pytest.mark.parametrize("words,percent", [(4, 85), (5, 80)])
@@ -144,7 +160,9 @@ def test_repeated_lines(spark):
             want[found[k][0]].append(found[k][1])
     docs = frame(spark, rows)
     assert {r.doc_id: r.kept for r in repeated_lines.kept_lines(docs).collect()} == want
-    assert repeated_lines.without_repeated_lines(docs).schema == docs.schema
+    named = docs.withColumnRenamed("score", "_kept")
+    assert repeated_lines.without_repeated_lines(named).schema == named.schema
+    assert repeated_lines.without_repeated_lines(named).count() == repeated_lines.without_repeated_lines(docs).count()
 
 
 def test_documents_keep_their_own_short_lines(spark):
