@@ -26,6 +26,7 @@ from pyspark.sql import SparkSession
 from crashlens.sources import tables as TB
 from crashlens.streaming.continuous_report import start_continuous_report
 from crashlens.streaming.current_tables import start_current_table
+from crashlens.streaming.missing_units import start_missing_units
 from crashlens.streaming.totals import start_totals
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -41,13 +42,13 @@ SINGLE_TABLE_JOBS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Streaming crash-record jobs.")
-    parser.add_argument("job", choices=[*SINGLE_TABLE_JOBS, "continuous-report"])
+    parser.add_argument("job", choices=[*SINGLE_TABLE_JOBS, "continuous-report", "missing-units"])
     parser.add_argument("--source", help="folder the table's Parquet files arrive in")
     parser.add_argument("--output", help="folder of the maintained table")
     parser.add_argument("--checkpoint", help="checkpoint folder of the query")
     for table in ("persons", "units", "charges", "damages"):
-        parser.add_argument(f"--{table}", help=f"folder the {table} files arrive in (continuous-report)")
-    parser.add_argument("--work", help="working folder of the continuous report")
+        parser.add_argument(f"--{table}", help=f"folder the {table} files arrive in (continuous-report, missing-units)")
+    parser.add_argument("--work", help="working folder of the continuous report or the missing units")
     parser.add_argument("--trigger", help="processing interval such as '1 minute'; default: run once")
     parser.add_argument("--max-files-per-trigger", type=int, default=None)
     args = parser.parse_args(argv)
@@ -72,6 +73,13 @@ def main(argv: Sequence[str] | None = None) -> None:
             spark, folders, args.work, max_files_per_trigger=args.max_files_per_trigger,
             available_now=once, processing_time=args.trigger,
         )
+    elif args.job == "missing-units":
+        if not (args.persons and args.units and args.work):
+            parser.error("missing-units needs --persons, --units and --work")
+        query = start_missing_units(
+            spark, args.persons, args.units, args.work,
+            max_files_per_trigger=args.max_files_per_trigger, available_now=once, processing_time=args.trigger,
+        )
     else:
         if not (args.source and args.output and args.checkpoint):
             parser.error(f"{args.job} needs --source, --output and --checkpoint")
