@@ -8,6 +8,10 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+# Spark's Python workers import the library too.
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [REPO, os.environ.get("PYTHONPATH")]))
+
 
 @pytest.fixture(scope="session")
 def spark():
