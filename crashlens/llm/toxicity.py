@@ -8,17 +8,20 @@ fold); otherwise later models would trust them more than they deserve.
 Words are runs of ASCII letters and bytes beyond ASCII, lower-cased; besides each whole word
 its first four to seven bytes are indicators, so inflected and compound forms count too.
 
+Where only toxicity as a whole is labelled, narrower kinds come from the data: toxic rows are
+grouped by the words that set them apart from other rows.
+
 NULL texts count as empty and get the probabilities of a text without words. Labelled rows
 are a bounded sample (``max_rows``, smallest hash of the id first); every text is scored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm import linear_models
@@ -29,10 +32,6 @@ _BREAKS[128:] = False
 _BREAKS[65:91] = _BREAKS[97:123] = False
 PREFIXES = (4, 5, 6, 7)
 
-# Words that mark the two narrower categories among English rows labelled toxic.
-NAME_CALLING = ("idiot", "moron", "clown", "loser", "scum")
-CONTEMPT = ("worthless", "pathetic", "disgusting", "stupid", "trash")
-
 
 def word_sets(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
     """Per document, the distinct hashed words and word beginnings."""
@@ -45,27 +44,32 @@ def word_sets(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
     return linear_models.indicator_sets(codes.reshape(-1), words.bounds * len(kinds))
 
 
-def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_rows: int = 8000) -> list[linear_models.LinearModel]:
-    """One model per category, in order; ``labels`` has ``doc_id`` and a 0/1 column per category.
-
-    Rows with a NULL label in any category are left out.
-    """
-    known = labels.dropna(subset=["doc_id", *categories]).groupBy("doc_id").agg(*[F.max(c).cast("int").alias(f"_y{i}") for i, c in enumerate(categories)])
+def _labelled_sets(docs: DataFrame, labels: DataFrame, columns: Sequence[str], max_rows: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Ids, labels (one column each) and word sets of at most ``max_rows`` fully labelled documents, by id."""
+    known = labels.dropna(subset=["doc_id", *columns]).groupBy("doc_id").agg(*[F.max(c).cast("int").alias(f"_y{i}") for i, c in enumerate(columns)])
     wanted = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    targets = [f"_y{i}" for i in range(len(categories))]
+    targets = [f"_y{i}" for i in range(len(columns))]
 
     def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, at in row_slices(batch):
                 sets = pa.array([s.astype(np.int32) for s in word_sets(data, at)], pa.list_(pa.int32()))
-                yield pa.record_batch([*(rows.column(t) for t in targets), sets], names=[*targets, "features"])
+                yield pa.record_batch([rows.column("doc_id"), *(rows.column(t) for t in targets), sets], names=["doc_id", *targets, "features"])
+
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(wanted), "doc_id").select("doc_id", *targets, "text")
+    table = found.mapInArrow(features, "doc_id long, " + ", ".join(f"{t} int" for t in targets) + ", features array<int>").toArrow().sort_by("doc_id")
+    return np.asarray(table["doc_id"]), np.column_stack([np.asarray(table[t], int) for t in targets]), [np.asarray(x.values) for x in table["features"]]
+
 
-    found = docs.select("doc_id", "text").join(F.broadcast(wanted), "doc_id").select(*targets, "text")
-    table = found.mapInArrow(features, ", ".join(f"{t} int" for t in targets) + ", features array<int>").toArrow()
-    sets = [np.asarray(x.values) for x in table["features"]]
+def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_rows: int = 8000) -> list[linear_models.LinearModel]:
+    """One model per category, in order; ``labels`` has ``doc_id`` and a 0/1 column per category.
+
+    Rows with a NULL label in any category are left out.
+    """
+    _, targets, sets = _labelled_sets(docs, labels, categories, max_rows)
     models, earlier = [], np.zeros((len(sets), 0))
-    for target in targets:
-        model, unseen = linear_models.fit(sets, np.asarray(table[target], int), earlier)
+    for target in targets.T:
+        model, unseen = linear_models.fit(sets, target, earlier)
         models.append(model)
         earlier = np.column_stack([earlier, unseen])
     return models
@@ -88,24 +92,58 @@ def score_chain(docs: DataFrame, models: Sequence[linear_models.LinearModel], ca
     return docs.select("doc_id", "text").mapInArrow(scores, f"doc_id {kind}, " + ", ".join(f"`{c}` double" for c in categories))
 
 
-def category_labels(docs: DataFrame, labels: DataFrame, words: Mapping[str, Sequence[str]], max_rows: int = 8000) -> DataFrame:
-    """Add narrower categories to the overall ``toxic`` label: toxic rows that hold one of the words.
+def group_toxic(sets: Sequence[np.ndarray], toxic: np.ndarray, kinds: int, words: int = 500) -> np.ndarray:
+    """The kind of every toxic row, from 0; -1 for other rows and toxic ones without a telling word.
 
-    Covers the ``max_rows`` labelled ids with the smallest hash, the rows that a chain is fitted on.
+    Rows are unit vectors over the ``words`` indicators that speak most for toxicity. Each starting centre is
+    the row that brings all rows closest to their centres; then rows and centres settle by turns.
     """
+    ratio, own = linear_models.log_count_ratio(sets, toxic), np.flatnonzero(toxic)
+    counts = np.bincount(np.concatenate([np.empty(0, int), *(sets[i] for i in own)]).astype(int), minlength=len(ratio))
+    telling = np.argsort(-counts * ratio, kind="stable")[:words]
+    telling = telling[(counts * ratio)[telling] > 0]
+    place = np.full(len(ratio), -1)
+    place[telling] = np.arange(len(telling))
+    rows = np.zeros((len(own), len(telling)))
+    for row, i in zip(rows, own):
+        found = sets[i][place[sets[i]] >= 0]
+        row[place[found]] = ratio[found]
+    has = rows.any(axis=1)
+    rows = rows[has] / np.linalg.norm(rows[has], axis=1, keepdims=True)
+    kind = np.full(len(sets), -1)
+    if not len(rows):
+        return kind
+    options = rows[:: -(-len(rows) // 500)]
+    close, centres, near = rows @ options.T, [], np.zeros(len(rows))
+    for _ in range(kinds):
+        best = np.maximum(close, near[:, None]).sum(axis=0).argmax()
+        centres.append(options[best])
+        near = np.maximum(near, close[:, best])
+    centres = np.array(centres)
+    for _ in range(20):
+        nearest = (rows @ centres.T).argmax(axis=1)
+        sums = np.array([rows[nearest == k].sum(axis=0) if (nearest == k).any() else centres[k] for k in range(kinds)])
+        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    kind[own[has]] = (rows @ centres.T).argmax(axis=1)
+    return kind
+
+
+def kind_labels(docs: DataFrame, labels: DataFrame, names: Sequence[str], max_rows: int = 8000) -> DataFrame:
+    """``doc_id``, a 0/1 column for each of the ``names`` (kinds of toxic rows found in the data), and ``toxic``.
 
-    def holds(some: Sequence[str]) -> Column:
-        return F.coalesce(F.col("text"), F.lit("")).rlike(r"(?i)\b(" + "|".join(some) + r")\b")
-
-    some = labels.select("doc_id", "toxic").dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    texts = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id")
-    return texts.select("doc_id", *[((F.col("toxic") == 1) & holds(w)).cast("int").alias(c) for c, w in words.items()], "toxic")
+    Covers the ``max_rows`` labelled ids with the smallest hash, the rows that a chain is fitted on.
+    """
+    ids, toxic, sets = _labelled_sets(docs, labels, ["toxic"], max_rows)
+    kind = group_toxic(sets, toxic[:, 0], len(names))
+    columns = [pa.array(ids, pa.int64()), *(pa.array((kind == k).astype(np.int32)) for k in range(len(names))), pa.array(toxic[:, 0].astype(np.int32))]
+    schema = "doc_id long, " + ", ".join(f"`{n}` int" for n in names) + ", toxic int"
+    return docs.sparkSession.createDataFrame(pa.table(columns, names=["doc_id", *names, "toxic"]).to_pandas(), schema)
 
 
 def toxicity_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Name-calling, contempt and overall toxicity of every document; ``toxic`` from a probability of one half."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    labels = category_labels(docs, spark.read.parquet(f"{folder}/labels.parquet"), {"name_calling": NAME_CALLING, "contempt": CONTEMPT})
-    categories = ["name_calling", "contempt", "toxic"]
+    """Three kinds of toxic wording and overall toxicity of every document; ``toxic`` from a probability of one half."""
+    docs, kinds = spark.read.parquet(f"{folder}/documents.parquet"), ["kind_1", "kind_2", "kind_3"]
+    labels = kind_labels(docs, spark.read.parquet(f"{folder}/labels.parquet"), kinds)
+    categories = [*kinds, "toxic"]
     found = score_chain(docs, fit_chain(docs, labels, categories), categories)
-    return found.select("doc_id", "name_calling", "contempt", F.col("toxic").alias("score"), (F.col("toxic") >= 0.5).alias("toxic"))
+    return found.select("doc_id", *kinds, F.col("toxic").alias("score"), (F.col("toxic") >= 0.5).alias("toxic"))

@@ -1,6 +1,6 @@
 """WARC archives of web pages, compressed record by record with a shared Zstandard dictionary.
 
-A dictionary is built from a sample of the pages and stored in a skippable frame at the head
+A dictionary is built from the records of a sample of the pages and stored in a skippable frame at the head
 of every archive, so each file can be read on its own. Every record is a frame of its own, so
 a reader can start at any record. Records whose payload equals that of another page are
 ``revisit`` records that name it instead of repeating it.
@@ -26,6 +26,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.llm.links import stored
+from crashlens.operators.joins import join_per_key_split_hot
 from crashlens.sources.locations import new_run_folder
 
 # Magic number of the skippable frame that holds the dictionary.
@@ -60,7 +62,7 @@ def record_bytes(page_id: int, url: str | None, payload: bytes, refers_to: int |
 
 
 def build_dictionary(pages: DataFrame, max_pages: int = 400, dictionary_bytes: int = 64 << 10, max_page_bytes: int = 32 << 10) -> bytes:
-    """A dictionary from at most ``max_pages`` pages with the smallest hash of their id.
+    """A dictionary from the records of at most ``max_pages`` pages with the smallest hash of their id.
 
     Of longer pages the middle ``max_page_bytes`` characters serve. Empty when there is too
     little text to build one; archives then hold an empty dictionary frame.
@@ -68,8 +70,8 @@ def build_dictionary(pages: DataFrame, max_pages: int = 400, dictionary_bytes: i
     text = F.coalesce(F.col("html"), F.lit(""))
     start = F.greatest(F.lit(1), ((F.length(text) - max_page_bytes) / 2).cast("int"))
     chosen = pages.where("html != ''").select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages)
-    some = pages.join(F.broadcast(chosen), "page_id").select("page_id", F.substring(text, start, F.lit(max_page_bytes)).alias("part"))
-    samples = [r.part.encode() for r in some.orderBy("page_id").collect()]
+    some = pages.join(F.broadcast(chosen), "page_id").select("page_id", "url", F.substring(text, start, F.lit(max_page_bytes)).alias("part"))
+    samples = [record_bytes(r.page_id, r.url, r.part.encode(), None, "2000-01-01T00:00:00Z") for r in some.orderBy("page_id").collect()]
     try:
         return zstandard.train_dictionary(min(dictionary_bytes, max(256, sum(map(len, samples)) // 8)), samples).as_bytes()
     except (zstandard.ZstdError, ValueError):
@@ -191,20 +193,15 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
 def with_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     """Add ``refers_to``: of equal payloads of at least ``min_bytes``, the page with the largest id holds the response.
 
-    NULL pages count as empty. Only payloads that occur twice enter the join, as one row each.
+    NULL pages count as empty. Revisits are found from ids and digests alone. Those of the payloads that most pages
+    share meet their response by broadcast, so no task gets all pages with one payload. The pages themselves only
+    meet the revisits' ids.
     """
     body = F.coalesce(F.col("html"), F.lit(""))
-    keyed = pages.select("page_id", "url", "html", F.sha1(body.cast("binary")).alias("_payload"), F.octet_length(body).alias("_bytes"))
-    repeated = (
-        keyed.where(F.col("_bytes") >= min_bytes)
-        .groupBy("_payload")
-        .agg(F.max("page_id").alias("_response"), F.count(F.lit(1)).alias("_n"))
-        .where("_n > 1")
-        .select("_payload", "_response")
-        .checkpoint()
-    )
-    other = F.when(F.col("_response") != F.col("page_id"), F.col("_response"))
-    return keyed.join(repeated, "_payload", "left").select("page_id", "url", "html", other.alias("refers_to"))
+    digests = stored(pages.where(F.octet_length(body) >= min_bytes).select("page_id", F.unhex(F.sha1(body.cast("binary"))).alias("_payload")))
+    repeated = digests.groupBy("_payload").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    revisits = join_per_key_split_hot(digests, stored(repeated), "_payload", "_n").where("page_id != refers_to")
+    return pages.select("page_id", "url", "html").join(stored(revisits.select("page_id", "refers_to").distinct()), "page_id", "left")
 
 
 def page_archives_from_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from crashlens.llm import benchmark_leaks, digest_index, linear_models, maxent_lm, ngram_join, packing, quality, repeated_lines, repeated_passages, toxicity, warc
 
@@ -250,6 +251,19 @@ def test_page_archives(spark, scratch_dir):
     manifest = warc.write_archives(marked, scratch_dir, warc.build_dictionary(marked))
     got = {r.page_id: (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in warc.read_archives(manifest, scratch_dir).collect()}
     assert got == {i: (len((h or "").encode()), warc.payload_digest((h or "").encode()), "revisit" if i == 1 else "response", 3 if i == 1 else None) for i, _, h in pages}
+    # Digests of the empty text and of "abc", as published with SHA-1.
+    assert warc.payload_digest(b"") == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ" and warc.payload_digest(b"abc") == "VGMT4NSHA2AWVOR6EVYXQUGCNSONBWE5"
+
+
+def test_revisits_of_payloads_that_many_pages_share(spark):
+    draw = random.Random(12)
+    # Made-up pages: half share one payload, one row is given twice.
+    pages = [(i, None, "same" if i % 2 else draw.choice(["", None, "a", "b", f"only {i}"])) for i in range(400)]
+    latest = {h or "": i for i, _, h in pages}
+    frame_of = lambda rows: spark.createDataFrame(rows, "page_id long, url string, html string")
+    want = sorted((i, None if latest[h or ""] == i else latest[h or ""]) for i, _, h in [*pages, pages[1]])
+    assert sorted((r.page_id, r.refers_to) for r in warc.with_revisits(frame_of([*pages, pages[1]])).collect()) == want
+    assert {r.refers_to for r in warc.with_revisits(frame_of(pages), min_bytes=5).collect()} == {None}
 
 
 def test_benchmark_leaks(spark):
@@ -337,10 +351,16 @@ def test_classifiers_on_rows_they_did_not_see(spark):
     scores = {r.doc_id: r.score for r in quality.score_quality(docs, quality.fit_quality(docs, labels)).collect()}
     assert len(scores) == len(rows) and all(0 <= s <= 1 for s in scores.values())
     assert np.mean([(scores[i] >= 0.5) == (i % 2 == 0) for i in range(200, 300)]) > 0.95
-    names = ["insult", "toxic"]
-    marked = toxicity.category_labels(docs, labels, {"insult": ["idiot"]})
-    found = {r.doc_id: r.toxic for r in toxicity.score_chain(docs, toxicity.fit_chain(docs, marked, names), names).collect()}
-    assert np.mean([(found[i] >= 0.5) == (i % 2 == 1) for i in range(200, 300)]) > 0.95
+    # Half of the toxic rows (made up, too) use another insult.
+    docs = docs.withColumn("text", F.when(F.col("doc_id") % 4 == 1, F.replace("text", F.lit("idiot"), F.lit("crétin"))).otherwise(F.col("text")))
+    names = ["kind_1", "kind_2", "toxic"]
+    marked = toxicity.kind_labels(docs, labels, names[:2])
+    kinds = {r.doc_id: (r.kind_1, r.kind_2) for r in marked.collect()}
+    assert {kinds[i] for i in range(0, 200, 2)} == {(0, 0)}
+    assert len({kinds[i] for i in range(1, 200, 4)}) == len({kinds[i] for i in range(3, 200, 4)}) == 1 and sum(kinds[1]) == sum(kinds[3]) == 1 and kinds[1] != kinds[3]
+    found = {r.doc_id: r for r in toxicity.score_chain(docs, toxicity.fit_chain(docs, marked, names), names).collect()}
+    assert np.mean([(found[i].toxic >= 0.5) == (i % 2 == 1) for i in range(200, 300)]) > 0.95
+    assert np.mean([(found[i].kind_1 >= 0.5, found[i].kind_2 >= 0.5) == kinds[i % 4] for i in range(200, 300)]) > 0.95
 
 
 def test_one_sided_labels_give_a_constant():
