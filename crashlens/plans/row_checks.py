@@ -23,6 +23,8 @@ REFERENCES = {
 JUNK = {"PRSN_AGE": (999,), "VEH_MOD_YEAR": (0, 9999)}
 # Copies of one row that a single task writes out.
 COPIES_PER_TASK = 100_000
+# Parts into which the rows of one crash are dealt when they meet the missing crashes.
+PARTS = 64
 
 
 def _unmatched_keys(known: DataFrame, referring: list[DataFrame], key: list[str]) -> DataFrame:
@@ -43,8 +45,8 @@ def quarantine_rows(records: DataFrame, tables: dict[str, DataFrame], to: str) -
     a repeat of another row. Tables are compared as delivered, so a rejected row still describes its unit or person.
     Returns the key columns and reasons of all rejected rows.
 
-    The missing keys are stored first. They are few, so Spark mostly joins them by broadcast; where they are many,
-    it can split a crash that holds a large share of the rows, as neither side is an aggregate then.
+    The missing keys are stored first. They are few, so Spark mostly joins them by broadcast. Where they are many, the rows
+    of one crash are still dealt to several tasks, as the crash that collects unlinked records holds a large share.
     Equal rows travel as one row and their number.
     """
     spark = records.sparkSession
@@ -58,9 +60,12 @@ def quarantine_rows(records: DataFrame, tables: dict[str, DataFrame], to: str) -
         columns = tables[name].columns
         rows = tables[name].groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
         tests = {"junk value": _junk(rows)}
+        rows = rows.withColumn("_part", F.pmod(F.hash(*columns), F.lit(PARTS)))
         for reason, key in needs.items():
             flag = f"_{reason.replace(' ', '_')}"
             missing = spark.read.parquet(f"{to}/missing/{flag[1:]}").withColumn(flag, F.lit(True))
+            if key == CRASH:
+                missing, key = missing.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))), [*key, "_part"]
             rows = rows.join(missing, key, "left")
             tests[reason] = F.col(flag)
         reasons = F.array_compact(F.array(*[F.when(test, F.lit(reason)) for reason, test in sorted(tests.items())]))
