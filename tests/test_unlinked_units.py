@@ -39,6 +39,18 @@ def test_corrected_records_find_their_crash(spark):
     assert all(0.5 <= r.link_probability <= 1 for r in found.values() if r.link_probability is not None)
 
 
+def test_records_are_compared_once_and_without_their_texts(spark):
+    schema = TB.schema_of(TB.UNITS)
+    rows = made_up_units(400)
+    linked = spark.createDataFrame([tuple(r.get(c) for c in schema.fieldNames()) for r in rows], schema)
+    unlinked = linked.where("CRASH_ID % 4 = 0").withColumnRenamed("CRASH_ID", "unit").drop("UNIT_NBR")
+    assert "string" not in dict(U.search_keys(U.coded(linked, "CRASH_ID"), 60, 0).dtypes).values()
+    pairs = [(r.unit, r.CRASH_ID) for r in U.compared_pairs(unlinked, linked, "unit", 1000, 60).collect()]
+    near = lambda a, b: abs((a["RPT_TS"].date() - dt.date(2000, 1, 1)).days // 60 - (b["RPT_TS"].date() - dt.date(2000, 1, 1)).days // 60) <= 1
+    alike = lambda a, b: a["VIN"] == b["VIN"] is not None or near(a, b) and any(all(a[c] == b[c] for c in columns) for columns in U.COMBINATIONS)
+    assert sorted(pairs) == [(a["CRASH_ID"], b["CRASH_ID"]) for a in rows[::4] for b in rows if alike(a, b)]
+
+
 def test_nothing_to_link(spark):
     empty = spark.createDataFrame([], TB.schema_of(TB.UNITS))
     unlinked = spark.createDataFrame([tuple([1, *[None] * 18])], TB.schema_of(TB.UNITS)).withColumnRenamed("CRASH_ID", "unit")
