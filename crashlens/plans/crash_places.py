@@ -47,21 +47,30 @@ def _micros(column: str) -> Column:
     return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), F.col(column)) * 1_000_000).cast("long")
 
 
+def _reached(crashes: DataFrame, metres: int, side: int, slot: int) -> DataFrame:
+    """Each crash once per square (``x``, ``y``) and ``slot`` of time that may hold one it followed."""
+    span = lambda column: F.sequence(F.floor((F.col(column) - metres) / side), F.floor((F.col(column) + metres) / side))
+    crashes = crashes.withColumn("x", F.explode(span("east"))).withColumn("y", F.explode(span("north")))
+    return crashes.withColumn("slot", F.explode(F.sequence(_cell("_since", slot), F.floor((F.col("at") - 1) / slot))))
+
+
 def secondary_crashes(records: DataFrame, minutes: int = 120, metres: int = 1600) -> DataFrame:
     """Crashes that happened soon after and close to another, each with the latest such crash before it.
 
     Of equally late ones the nearest counts, then the one of least id. Where a crash has an
     earlier one in its own small square, none before that one can be the latest, so busy places
-    bring few pairs.
+    bring few pairs. Crashes meet in squares and spans of time wider than the limits, so that most
+    lie in one or two of them and few copies are shuffled.
     """
     span, small = minutes * 60_000_000, max(1, int(metres / math.sqrt(2)))
     crashes = _located(records, _micros("CRASH_TS").alias("at"))
     earlier = Window.partitionBy(_cell("east", small), _cell("north", small), _cell("at", span)).orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    cells = [_cell("east", metres).alias("x"), _cell("north", metres).alias("y"), _cell("at", span).alias("slot")]
-    later = crashes.withColumn("_since", F.coalesce(F.max("at").over(earlier), F.col("at") - span)).select("*", *cells)
-    later = _beside(later, ["x", "y", "slot"], list(product((-1, 0, 1), (-1, 0, 1), (-1, 0))))
+    later = crashes.withColumn("_since", F.coalesce(F.max("at").over(earlier), F.col("at") - span))
+    side, slot = 3 * metres, 2 * span
+    later = _reached(later, metres, side, slot)
     # Crashes at one place and time differ only by their ids.
-    first = crashes.groupBy("at", "east", "north").agg(F.min("CRASH_ID").alias("_id")).select("*", *cells)
+    first = crashes.groupBy("at", "east", "north").agg(F.min("CRASH_ID").alias("_id"))
+    first = first.select("*", _cell("east", side).alias("x"), _cell("north", side).alias("y"), _cell("at", slot).alias("slot"))
     first = first.withColumnsRenamed({"at": "_at", "east": "_east", "north": "_north"})
     pairs = later.join(first, ["x", "y", "slot"]).withColumn("_apart", _squared_distance())
     pairs = pairs.where((F.col("_at") < F.col("at")) & (F.col("_at") >= F.col("_since")) & (F.col("_apart") <= metres**2))

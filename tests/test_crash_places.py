@@ -33,6 +33,11 @@ def test_query_matches_sql(spark, name, query, sql):
     assert_same_rows(query(spark, folder), con.execute(sql).fetchall())
 
 
+def test_few_copies_of_a_crash_look_for_the_one_it_followed(spark):
+    crashes = spark.range(3000).selectExpr("id * 7919 % 500000 AS east", "id * 104729 % 500000 AS north", "id * 2220000000 AS at", "id * 2220000000 - 7200000000 AS _since")
+    assert crash_places._reached(crashes, 1600, 4800, 14_400_000_000).count() < 5 * 3000
+
+
 def test_secondary_limits_are_inclusive(spark):
     def at(minutes):
         return NOON + dt.timedelta(minutes=minutes)
