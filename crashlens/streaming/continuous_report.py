@@ -16,6 +16,8 @@ scans.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,15 +105,17 @@ def apply_batch(spark: SparkSession, arrived: str, results: str, summary: str):
     that depend on the tables the batch brought rows for (all results on the first batch, and
     after a stop that left no whole summary)."""
 
+    incoming = f"{arrived}/incoming/{uuid.uuid4().hex}"  # no earlier run used it; every batch replaces the last
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            present = batch.agg(*[F.count(F.col(t)).alias(t) for t in STREAMED_TABLES]).first()
-            for table in STREAMED_TABLES:
-                rows = batch.where(F.col(table).isNotNull()).select(f"{table}.*")
-                rows.write.mode("overwrite").parquet(f"{TB.table_path(arrived, table)}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        # Stored once as Parquet, where a table's rows are read alone. Kept in memory, the rows of all
+        # tables would be read anew for each, many times as large as the files they came from.
+        batch.write.mode("overwrite").parquet(incoming)
+        stored = spark.read.schema(batch.schema).parquet(incoming)
+        present = stored.agg(*[F.count(F.col(t)).alias(t) for t in STREAMED_TABLES]).first()
+        for table in STREAMED_TABLES:
+            rows = stored.where(F.col(table).isNotNull()).select(f"{table}.*")
+            rows.write.mode("overwrite").parquet(f"{TB.table_path(arrived, table)}/batch_id={batch_id}")
         changed = {t for t in STREAMED_TABLES if present[t] > 0}
         known = batch_id > 0 and summary_is_whole(spark, summary)
         refresh_results(spark, arrived, results, summary, changed if known else None)

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import os
 import shutil
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from support import data_folder, normalise, spark_rows
 from crashlens.plans import analyses
@@ -11,7 +15,7 @@ from crashlens.plans.report import analysis_results
 from crashlens.plans.quality import person_latest_versions, unit_latest_versions
 from crashlens.sources import tables as TB
 from crashlens.sources.csv_io import READ_OPTIONS
-from crashlens.streaming.continuous_report import STREAMED_TABLES, start_continuous_report
+from crashlens.streaming.continuous_report import STREAMED_TABLES, apply_batch, start_continuous_report
 from crashlens.streaming.current_tables import start_current_table
 from crashlens.streaming.totals import casualty_totals_by_state, daily_reported_deaths, start_totals
 
@@ -132,6 +136,23 @@ def test_continuous_report_when_a_table_arrives_late(spark, scratch_dir):
     assert summary == {name: df.count() for name, df in batch}
 
 
+def test_arriving_rows_are_not_held_in_memory(spark, scratch_dir, monkeypatch):
+    tables = {t: spark.createDataFrame([(i, *[None] * (len(TB.schema_of(t)) - 1)) for i in range(3)], TB.schema_of(t)) for t in STREAMED_TABLES}
+    parts = [
+        rows.select(*[F.struct(*rows.columns).alias(t) if t == table else F.lit(None).cast(TB.schema_of(t)).alias(t) for t in STREAMED_TABLES])
+        for table, rows in tables.items()
+    ]
+    batch = reduce(DataFrame.unionByName, parts)
+
+    def held(self, *_):
+        raise AssertionError("the batch is kept in memory")
+
+    monkeypatch.setattr(type(batch), "persist", held)
+    apply_batch(spark, f"{scratch_dir}/arrived", f"{scratch_dir}/results", f"{scratch_dir}/summary")(batch, 0)
+    for table in STREAMED_TABLES:
+        assert spark.read.parquet(TB.table_path(f"{scratch_dir}/arrived", table)).count() == 3
+
+
 def test_analyses_reading():
     from crashlens.streaming.continuous_report import analyses_reading
 
